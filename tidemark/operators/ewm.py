@@ -52,15 +52,21 @@ def exponential_averages(df: DataFrame, spans: Sequence[int] = EMA_SPANS, macd:
     integral = _integral_fields(df.schema)
     order_cols = [order] if isinstance(order, str) else list(order)
 
+    macd_spans = tuple(macd) if macd is not None else None
+
+    # Self-contained on purpose: executors only need pandas, not this package.
     def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
+        def ewm(values: pd.Series, span: int) -> pd.Series:
+            return values.astype("float64").ewm(span=span, adjust=False, ignore_na=False).mean()
+
         pdf = pdf.sort_values(order_cols, kind="stable").reset_index(drop=True)
         x = pdf[price]
         for span, name in zip(spans, names):
-            pdf[name] = ewm_adjust_false(x, span)
-        if macd is not None:
-            fast, slow, signal = macd
-            line = ewm_adjust_false(x, fast) - ewm_adjust_false(x, slow)
-            sig = ewm_adjust_false(line, signal)
+            pdf[name] = ewm(x, span)
+        if macd_spans is not None:
+            fast, slow, signal = macd_spans
+            line = ewm(x, fast) - ewm(x, slow)
+            sig = ewm(line, signal)
             pdf["macd"] = line
             pdf["macd_signal"] = sig
             pdf["macd_hist"] = line - sig
