@@ -20,7 +20,8 @@ def time_split(rows: DataFrame, ratio: float = 0.8, per_ticker: bool = False, em
     """Mark rows ``train``/``test`` by time: the first ``floor(n * ratio)`` rows train.
 
     Pooled, rows are ordered by ``(date, ticker)`` over the whole table using
-    distributed positions; per ticker, by date within each ticker.  The last
+    positions built from per-date counts; per ticker, by date within each
+    ticker.  The last
     ``embargo`` train rows become ``excluded`` so that training labels do not
     reach into the test period.
     """
@@ -30,7 +31,7 @@ def time_split(rows: DataFrame, ratio: float = 0.8, per_ticker: bool = False, em
         placed = rows.withColumn("_pos", pos).withColumn("_n", n)
     else:
         total = rows.count()
-        placed = with_global_position(rows, [order, key], name="_pos").withColumn("_n", F.lit(total))
+        placed = with_global_position(rows, order, [key], name="_pos").withColumn("_n", F.lit(total))
     cut = _cut(F.col("_n"), ratio)
     label = (F.when(F.col("_pos") < cut - embargo, "train").when(F.col("_pos") < cut, "excluded")
              .otherwise("test"))
