@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def by_key(key: str | list[str] = "ticker", order: str | list[str] = "date") -> WindowSpec:
     keys = [key] if isinstance(key, str) else list(key)
-    orders = [order] if isinstance(order, str) else list(order)
+    orders = [order] if isinstance(order, (str, Column)) else list(order)
     return Window.partitionBy(*keys).orderBy(*orders)
 
 
