@@ -54,38 +54,43 @@ def keyword_hits(lowered: Column, words: Sequence[str]) -> Column:
     return F.size(F.filter(F.array(*[F.lit(w) for w in words]), lambda w: F.instr(lowered, w) > 0))
 
 
-def keyword_scores(text: str | Column, positive: Sequence[str] = POSITIVE_WORDS,
-                   negative: Sequence[str] = NEGATIVE_WORDS, digits: int = 3) -> Column:
-    """Struct ``(score, positive, negative, neutral)`` of the keyword rule, rounded to ``digits``.
+def with_keyword_scores(df: DataFrame, text: str = "text", positive: Sequence[str] = POSITIVE_WORDS,
+                        negative: Sequence[str] = NEGATIVE_WORDS, digits: int = 3) -> DataFrame:
+    """Append ``score``, ``positive``, ``negative``, ``neutral`` of the keyword rule, rounded to ``digits``.
 
     ``T = p + n + 1``; the larger side gets ``0.5 + (count / T) * 0.4`` and the
     smaller ``0.1 + (count / T) * 0.2``; a tie gives both 0.33.  ``score`` is
     positive minus negative before normalising; neutral is
     ``max(0.1, 1 - positive - negative)``; the three shares are then divided by
-    their sum.
+    their sum.  The steps are separate projections so that each intermediate
+    value is computed once rather than copied into every later expression.
     """
     low = lowered_text(text)
-    p = keyword_hits(low, positive).cast("double")
-    n = keyword_hits(low, negative).cast("double")
+    counts = df.withColumn("_p", keyword_hits(low, positive).cast("double")).withColumn(
+        "_n", keyword_hits(low, negative).cast("double"))
+    p, n = F.col("_p"), F.col("_n")
     t = p + n + F.lit(1.0)
     big_p, small_p = F.lit(0.5) + (p / t) * F.lit(0.4), F.lit(0.1) + (p / t) * F.lit(0.2)
     big_n, small_n = F.lit(0.5) + (n / t) * F.lit(0.4), F.lit(0.1) + (n / t) * F.lit(0.2)
-    pos = F.when(p > n, big_p).when(n > p, small_p).otherwise(F.lit(0.33))
-    neg = F.when(p > n, small_n).when(n > p, big_n).otherwise(F.lit(0.33))
-    score = F.when(p == n, F.lit(0.0)).otherwise(pos - neg)
-    neu = F.greatest(F.lit(0.1), F.lit(1.0) - pos - neg)
-    total = pos + neg + neu
-    return F.struct(
-        round_half_even_exact(score, digits).alias("score"),
-        round_half_even_exact(pos / total, digits).alias("positive"),
-        round_half_even_exact(neg / total, digits).alias("negative"),
-        round_half_even_exact(neu / total, digits).alias("neutral"))
+    shares = counts.withColumn("_pos", F.when(p > n, big_p).when(n > p, small_p).otherwise(F.lit(0.33))) \
+        .withColumn("_neg", F.when(p > n, small_n).when(n > p, big_n).otherwise(F.lit(0.33)))
+    pos, neg = F.col("_pos"), F.col("_neg")
+    shares = shares.withColumn("_score", F.when(p == n, F.lit(0.0)).otherwise(pos - neg)) \
+        .withColumn("_neu", F.greatest(F.lit(0.1), F.lit(1.0) - pos - neg))
+    total = F.col("_pos") + F.col("_neg") + F.col("_neu")
+    normal = shares.withColumn("_sp", F.col("_pos") / total).withColumn("_sn", F.col("_neg") / total) \
+        .withColumn("_su", F.col("_neu") / total)
+    out = normal.withColumn("score", round_half_even_exact(F.col("_score"), digits)) \
+        .withColumn("positive", round_half_even_exact(F.col("_sp"), digits)) \
+        .withColumn("negative", round_half_even_exact(F.col("_sn"), digits)) \
+        .withColumn("neutral", round_half_even_exact(F.col("_su"), digits))
+    return out.drop("_p", "_n", "_pos", "_neg", "_score", "_neu", "_sp", "_sn", "_su")
 
 
 def keyword_sentiment(headlines: DataFrame, text: str = "text", id_col: str = "headline_id") -> DataFrame:
     """One row per headline: ``score``, ``positive``, ``negative``, ``neutral``."""
-    return headlines.select(id_col, keyword_scores(text).alias("k")).select(
-        id_col, "k.score", "k.positive", "k.negative", "k.neutral")
+    return with_keyword_scores(headlines.select(id_col, text), text).select(
+        id_col, "score", "positive", "negative", "neutral")
 
 
 def route_column(text: str | Column, funds: Mapping[str, Sequence[str]] = FUND_KEYWORDS,
