@@ -66,8 +66,9 @@ def validate_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     return validate_table(read_table(spark, root, "daily_sentiment"), "sentiment")
 
 
-# The clean bar table: valid rows, latest load per (ticker, date), NaN prices as NULL.
-CLEAN_BARS_CTE = """clean_bars AS (
+def clean_bars_cte(name: str = "clean_bars", source: str = "price_bars") -> str:
+    """The clean bar table as a CTE: valid rows, latest load per (ticker, date), NaN prices as NULL."""
+    return f"""{name} AS (
   SELECT date, ticker,
          CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
          CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
@@ -76,11 +77,14 @@ CLEAN_BARS_CTE = """clean_bars AS (
   FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY loaded_at DESC, open DESC NULLS LAST,
              high DESC NULLS LAST, low DESC NULLS LAST, close DESC, volume DESC NULLS LAST) AS rn
-    FROM price_bars
+    FROM {source}
     WHERE date IS NOT NULL AND ticker IS NOT NULL AND close IS NOT NULL AND NOT isnan(close)
   ) WHERE rn = 1
 )"""
 
+
+CLEAN_BARS_CTE = clean_bars_cte()
+
 # The clean sentiment table: valid rows, count defaulted to 1, greatest file then score then count.
 CLEAN_SENTIMENT_CTE = """clean_sentiment AS (
   SELECT date, ticker, sentiment_score, news_count FROM (
