@@ -32,3 +32,51 @@ def lexicon_sentiment(payloads: DataFrame, posts: DataFrame, lexicon: DataFrame)
 def lexicon_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     return lexicon_sentiment(read_table(spark, root, "news_payloads"), read_table(spark, root, "forum_posts"),
                              read_table(spark, root, "sentiment_lexicon"))
+
+
+def text_sentiment_model(spark: SparkSession, articles: DataFrame, headlines: DataFrame, out: str,
+                         headline_ticker: str = "QQQ", holdout: float = 0.1, seed: int = 42) -> DataFrame:
+    """Fit the text models, report validation error per ticker and target, save them and score headlines.
+
+    The corpus is the clean labelled articles split by a seeded holdout of
+    about ``holdout``.  Headlines are scored as ``headline_ticker : text``
+    and written under ``out``; the models are saved there too.
+    """
+    from pyspark import StorageLevel
+
+    from tidemark.models.text import TARGETS, fit_text_models, hashed_features, predict_scores, with_terms
+    from tidemark.operators.splits import random_holdout
+    from tidemark.plans.label_jobs import clean_article_corpus
+
+    corpus = random_holdout(clean_article_corpus(articles), fraction=holdout, seed=seed)
+    featurized = hashed_features(with_terms(corpus)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = fit_text_models(featurized.where(F.col("split") == "train"))
+        scored = predict_scores(models, featurized)
+        is_val = F.col("split") == "validation"
+        stats = scored.groupBy("ticker").agg(
+            F.count_if(~is_val).alias("n_train"), F.count_if(is_val).alias("n_val"),
+            *[F.avg(F.when(is_val, (F.col(f"pred_{t}") - F.col(t)) ** 2)).alias(f"mse_{t}") for t in TARGETS],
+            *[F.avg(F.when(is_val, F.abs(F.col(f"pred_{t}") - F.col(t)))).alias(f"mae_{t}") for t in TARGETS])
+        stats.write.mode("overwrite").parquet(f"{out}/validation")
+    finally:
+        featurized.unpersist()
+    for target, model in models.items():
+        model.write().overwrite().save(f"{out}/models/{target}")
+    prefixed = headlines.select("headline_id", F.lit(headline_ticker).alias("ticker"), F.concat(
+        F.lit(headline_ticker), F.lit(" : "), F.coalesce(F.col("text"), F.lit(""))).alias("text"))
+    predict_scores(models, hashed_features(with_terms(prefixed))).select(
+        "headline_id", "ticker", *[F.col(f"pred_{t}").alias(t) for t in TARGETS]
+    ).write.mode("overwrite").parquet(f"{out}/scored_headlines")
+    stored = spark.read.parquet(f"{out}/validation")
+    stack = F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(f"mse_{t}").alias("val_mse"),
+                                         F.col(f"mae_{t}").alias("val_mae")) for t in TARGETS]))
+    return stored.select("ticker", "n_train", "n_val", stack.alias("s")).select(
+        "ticker", "s.target", "n_train", "n_val", "s.val_mse", "s.val_mae")
+
+
+def text_sentiment_model_job(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.session import work_path
+
+    return text_sentiment_model(spark, read_table(spark, root, "news_articles"), read_table(spark, root, "headlines"),
+                                work_path(spark, "text-sentiment"))
