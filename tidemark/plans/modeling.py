@@ -76,7 +76,7 @@ def build_modeling_table(bars: DataFrame, sentiment: DataFrame | None, h: int =
     ``sentiment`` is a daily table with the eight news columns (see
     :func:`daily_sentiment_rows`) or None, in which case every sentiment
     column is 0.  ``backfill`` copies a ticker's first known sentiment into
-    earlier rows (as the original pipeline does); training passes False to
+    earlier rows (so no bar lacks sentiment); training passes False to
     keep future information out.  ``unknown="zero"`` labels the last ``h``
     rows 0; ``"null"`` leaves them NULL so they can be dropped.
     """
