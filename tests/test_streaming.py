@@ -11,6 +11,7 @@ from tests.frames import differences
 from tidemark.plans.stream_jobs import STREAM_NEWS_DAILY_SQL, STREAM_PRICE_INGEST_SQL, stream_news_daily, \
     stream_price_ingest
 from tidemark.sources.prices import price_row_problem
+from tidemark.streaming.prices import BarTableLayout, latest_snapshot, read_bar_table, start_price_ingest
 from tidemark.sources.tables import read_table
 
 
@@ -46,6 +47,19 @@ def test_price_stream_with_restarts_and_replay(spark, data_dir):
     assert quarantined == raw.where(price_row_problem().isNotNull()).count()
 
 
+def test_price_stream_compacts_without_changing_the_table(spark, data_dir):
+    root = f"{data_dir}/odd"
+    raw = read_table(spark, root, "price_bars")
+    work = tempfile.mkdtemp(prefix="bar-stream-")
+    landing, table = f"{work}/landing", f"{work}/table"
+    for _ in _land_in_waves(spark, raw, landing, waves=2, files=4):
+        pass
+    layout = BarTableLayout(table)
+    start_price_ingest(spark, f"{landing}/*", layout, max_files_per_trigger=1, compact_every=3).awaitTermination()
+    assert latest_snapshot(spark, layout) == 5
+    assert differences(read_bar_table(spark, layout), root, STREAM_PRICE_INGEST_SQL) is None
+
+
 def test_news_stream_with_restarts_and_replay(spark, data_dir):
     root = f"{data_dir}/odd"
     articles = read_table(spark, root, "news_articles")

@@ -76,8 +76,17 @@ def _winner_rows(valid: DataFrame) -> DataFrame:
     return valid.groupBy("ticker", "date").agg(F.max(F.struct(*[F.col(c) for c in _ROW_FIELDS])).alias("row"))
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, layout: BarTableLayout) -> None:
-    """Write one micro-batch: quarantined rows and its per-key winners, both tagged with the batch id."""
+COMPACT_EVERY = 50
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, layout: BarTableLayout, compact_every: int = COMPACT_EVERY
+                 ) -> None:
+    """Write one micro-batch: quarantined rows and its per-key winners, both tagged with the batch id.
+
+    Every ``compact_every`` batches the upserts so far are folded into a
+    snapshot, so that reading the table never merges more than that many
+    batch folders beyond the latest snapshot.
+    """
     batch = batch.persist()
     try:
         (batch.withColumn("reason", price_row_problem()).where(F.col("reason").isNotNull())
@@ -86,11 +95,14 @@ def upsert_batch(batch: DataFrame, batch_id: int, layout: BarTableLayout) -> Non
          .write.mode("overwrite").parquet(f"{layout.upserts}/batch={batch_id:012d}"))
     finally:
         batch.unpersist()
+    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        spark = batch.sparkSession
+        compact_bar_table(spark, layout, batch_id, latest_snapshot(spark, layout, before=batch_id))
 
 
 def start_price_ingest(spark: SparkSession, source: str, layout: BarTableLayout, available_now: bool = True,
                        max_files_per_trigger: int | None = None, processing_time: str | None = None,
-                       file_pattern: str | None = None) -> StreamingQuery:
+                       file_pattern: str | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the upsert stream over the price files under ``source``.
 
     ``available_now`` processes every file present and stops (a scheduled
@@ -102,7 +114,7 @@ def start_price_ingest(spark: SparkSession, source: str, layout: BarTableLayout,
     if file_pattern is not None:
         reader = reader.option("pathGlobFilter", file_pattern)
     writer = (reader.parquet(source).writeStream
-              .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, layout))
+              .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, layout, compact_every))
               .option("checkpointLocation", layout.checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -125,14 +137,27 @@ def _stored_rows(spark: SparkSession, layout: BarTableLayout, through: int | Non
     return rows.where(F.col("batch") > through).drop("batch").unionByName(snapshot)
 
 
+def latest_snapshot(spark: SparkSession, layout: BarTableLayout, before: int | None = None) -> int | None:
+    """The batch id folded by the newest snapshot (optionally only those before ``before``), or None."""
+    from tidemark.sources.files import matching_files
+
+    ids = []
+    for path in matching_files(spark, f"{layout.snapshots}/through=*/_SUCCESS"):
+        ids.append(int(path.rstrip("/").split("/")[-2].split("=")[1]))
+    ids = [i for i in ids if before is None or i < before]
+    return max(ids) if ids else None
+
+
 def read_bar_table(spark: SparkSession, layout: BarTableLayout, through: int | None = None) -> DataFrame:
-    """The current bar table: per key the greatest load over the snapshot and the later upserts.
+    """The current bar table: per key the greatest load over the latest snapshot and the later upserts.
 
     Each upsert already holds one row per key, so the merge is a partial
     aggregation before one shuffle on ``(ticker, date)``.  ``through`` names
-    the snapshot written by :func:`compact_bar_table`; batch folders up to it
-    are pruned from the scan.
+    the snapshot written by :func:`compact_bar_table` (by default the newest
+    complete one); batch folders up to it are pruned from the scan.
     """
+    if through is None:
+        through = latest_snapshot(spark, layout)
     merged = _winner_rows(_stored_rows(spark, layout, through))
     return merged.select(
         "date", "ticker", nan_to_null("row.open").alias("open"), nan_to_null("row.high").alias("high"),
@@ -144,7 +169,8 @@ def compact_bar_table(spark: SparkSession, layout: BarTableLayout, through: int,
     """Fold the upserts of batches up to ``through`` (and the ``previous`` snapshot) into a new snapshot.
 
     The winners keep their load times, so later upserts still merge with
-    them correctly.  An existing snapshot is never overwritten.
+    them correctly.  A replayed batch rewrites the same snapshot from the
+    same inputs.
     """
     if previous is None:
         rows = spark.read.schema(_BATCHED_SCHEMA).parquet(layout.upserts).where(F.col("batch") <= through) \
@@ -154,5 +180,5 @@ def compact_bar_table(spark: SparkSession, layout: BarTableLayout, through: int,
             .where((F.col("batch") > previous) & (F.col("batch") <= through)).drop("batch") \
             .unionByName(spark.read.schema(_UPSERT_SCHEMA).parquet(f"{layout.snapshots}/through={previous:012d}"))
     path = f"{layout.snapshots}/through={through:012d}"
-    _winner_rows(rows).select("ticker", "date", "row.*").write.mode("errorifexists").parquet(path)
+    _winner_rows(rows).select("ticker", "date", "row.*").write.mode("overwrite").parquet(path)
     return path
