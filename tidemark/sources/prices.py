@@ -98,8 +98,13 @@ def clean_price_bars(raw: DataFrame) -> Cleaned:
 
 
 def write_bar_table(bars: DataFrame, path: str) -> None:
-    """Write the bar table partitioned by ticker, replacing the previous version at ``path``."""
-    bars.select(*BAR_COLUMNS).write.mode("overwrite").partitionBy("ticker").parquet(path)
+    """Write the bar table partitioned by ticker, replacing the previous version at ``path``.
+
+    Rows are first brought together by ticker, so each ticker folder is
+    written by one task (a ticker's bars are bounded by the calendar) instead
+    of every task writing a small file into every ticker folder.
+    """
+    bars.select(*BAR_COLUMNS).repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(path)
 
 
 def read_bar_table(spark: SparkSession, path: str, tickers: list[str] | None = None) -> DataFrame:
