@@ -11,6 +11,8 @@ from tests.frames import differences
 from tidemark.plans.stream_jobs import STREAM_NEWS_DAILY_SQL, STREAM_PRICE_INGEST_SQL, stream_news_daily, \
     stream_price_ingest
 from tidemark.sources.prices import price_row_problem
+from tidemark.streaming.news import DailyNewsLayout, read_daily_news, start_news_daily
+from tidemark.streaming.news import latest_snapshot as news_snapshot
 from tidemark.streaming.prices import BarTableLayout, latest_snapshot, read_bar_table, start_price_ingest
 from tidemark.sources.tables import read_table
 
@@ -70,3 +72,16 @@ def test_news_stream_with_restarts_and_replay(spark, data_dir):
     _forget_last_commit(f"{table}/_checkpoint")
     result = stream_news_daily(spark, f"{landing}/*", table, max_files_per_trigger=2)
     assert differences(result, root, STREAM_NEWS_DAILY_SQL) is None
+
+
+def test_news_stream_compacts_without_changing_the_table(spark, data_dir):
+    root = f"{data_dir}/odd"
+    articles = read_table(spark, root, "news_articles")
+    work = tempfile.mkdtemp(prefix="news-stream-")
+    landing, table = f"{work}/landing", f"{work}/table"
+    for _ in _land_in_waves(spark, articles, landing, waves=2, files=4):
+        pass
+    layout = DailyNewsLayout(table)
+    start_news_daily(spark, f"{landing}/*", layout, max_files_per_trigger=1, compact_every=3).awaitTermination()
+    assert news_snapshot(spark, layout) == 5
+    assert differences(read_daily_news(spark, layout), root, STREAM_NEWS_DAILY_SQL) is None

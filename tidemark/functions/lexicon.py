@@ -35,7 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon turned into a constant map; beyond this the lexicon is not a small reference table.
+# Largest lexicon turned into a constant map; beyond this the lexicon is not a small lookup table.
 LEXICON_ROW_LIMIT = 100_000
 
 # Constants of the scoring rules (see the module docstring).

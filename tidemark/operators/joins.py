@@ -88,7 +88,7 @@ def merge_with_defaults(bars: DataFrame, sentiment: DataFrame, default_score: fl
 def cross_ticker_ratio(bars: DataFrame, a: str = "QQQ", b: str = "SPY") -> DataFrame:
     """Attach tickers ``a`` and ``b``'s same-day closes and ``a_close / b_close``.
 
-    The two reference series hold at most one row per date each; they are
+    The two benchmark series hold at most one row per date each; they are
     joined on ``date`` and Spark picks a broadcast when they are small.
     """
     def one(ticker: str, name: str) -> DataFrame:
