@@ -57,3 +57,33 @@ def test_text_model_beats_the_mean_on_planted_words(spark):
         assert r.n_val > 0 and r.val_mse < 0.05
     scored = {r.headline_id: r for r in spark.read.parquet(f"{out}/scored_headlines").collect()}
     assert set(scored) == {1, 2} and scored[1].sentiment_score > 0
+
+
+def test_fixed_coefficient_scoring_matches_numpy(spark, data_dir):
+    import math
+
+    from tidemark.plans.model_jobs import score_with_coefficients
+    from tidemark.plans.modeling import feature_columns, modeling_table
+    from tidemark.sources.tables import read_table
+
+    root = f"{data_dir}/odd"
+    table = modeling_table(spark, root)
+    weights = read_table(spark, root, "model_weights")
+    scored = {(r.ticker, r.date): r for r in score_with_coefficients(table, weights).collect()}
+    coefs = {r.feature: r.coefficient for r in weights.collect()}
+    feats = [c for c in feature_columns(table.schema) if c in coefs]
+    rows = sorted(table.select("ticker", "date", *feats).collect(), key=lambda r: (r.date, r.ticker))
+    cut = math.floor(len(rows) * 0.8)
+    train = [r for r in rows[:cut] if all(r[c] is not None for c in feats)]
+    stats = {}
+    for c in feats:
+        vals = [r[c] for r in train]
+        mean = sum(vals) / len(vals)
+        sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / len(vals)) or 1.0
+        stats[c] = (mean, sd)
+    assert len(scored) == len(rows)
+    for r in rows:
+        m = sum(coefs[c] * ((r[c] - stats[c][0]) / stats[c][1] if r[c] is not None else 0.0) for c in feats)
+        got = scored[(r.ticker, r.date)]
+        assert abs(got.prob_up - 1 / (1 + math.exp(-m))) < 1e-9
+        assert got.prediction == (1 if got.prob_up > 0.5 else 0)
