@@ -69,3 +69,20 @@ def test_custom_features_keep_extra_columns(spark):
     _write(folder, "features_b.csv", "ticker,date,short_interest\nAAA,2024-01-05,0.1\n")
     rows = load_custom_features(spark, f"{folder}/features_*.csv").collect()
     assert len(rows) == 1 and rows[0].short_interest == "0.1" and rows[0].pe_ratio is None
+
+
+def test_clean_bars_round_trip_through_two_csv_layouts(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.ingest_jobs import clean_bars
+    from tidemark.sources.prices import BAR_COLUMNS
+
+    bars = clean_bars(spark, f"{data_dir}/sf0.001").select(*BAR_COLUMNS)
+    folder = tempfile.mkdtemp(prefix="user-files-")
+    first = bars.where(F.col("ticker") < "R")
+    second = bars.where(F.col("ticker") >= "R").select("volume", "close", "ticker", "low", "date", "high", "open")
+    first.coalesce(1).write.option("header", True).csv(f"{folder}/a")
+    second.coalesce(2).write.option("header", True).csv(f"{folder}/b")
+    loaded = load_user_prices(spark, f"{folder}/*/part-*.csv").select(*BAR_COLUMNS)
+    assert loaded.count() == bars.count()
+    assert loaded.exceptAll(bars).count() == 0 and bars.exceptAll(loaded).count() == 0
