@@ -17,6 +17,11 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark", shuffle_
     The time zone is pinned to UTC so that dates derived from epoch seconds and
     timestamps do not depend on the machine, and AQE is on so that joins and
     aggregations can coalesce partitions and split skewed ones at run time.
+    Joins on ``(ticker, date)`` may reuse a partitioning by ``ticker`` alone
+    (``requireAllClusterKeysForCoPartition`` off): both sides of the panel
+    joins are already partitioned by ticker for their windows, and the windows
+    after the join need exactly that partitioning, which saves three full
+    shuffles of the panel in the modeling table.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -29,6 +34,7 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark", shuffle_
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
