@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import by_key, running, whole
+from tidemark.operators.windows import running, whole
 
 BROADCAST_ROW_LIMIT = 2_000_000
 
