@@ -116,3 +116,28 @@ def test_job_covers_every_text(spark, data_dir):
     bad = out.where((F.col("compound") < -1) | (F.col("compound") > 1)
                     | (F.abs(F.col("positive") + F.col("negative") + F.col("neutral") - 1) > 1e-9))
     assert bad.count() == 0
+
+
+def test_random_texts_match_rules(spark, data_dir):
+    """Seeded random texts built from lexicon entries, filler, capitals and punctuation."""
+    import random
+
+    root = f"{data_dir}/sf0.001"
+    words, boosters, negators = _lexicon_dicts(spark, root)
+    vocab = sorted(words) + sorted(boosters) + sorted(negators) + ["but", "the", "market", "a", "x", "isn't"]
+    rng = random.Random(7)
+    texts = []
+    for i in range(400):
+        toks = []
+        for _ in range(rng.randint(0, 25)):
+            t = rng.choice(vocab)
+            if rng.random() < 0.15:
+                t = t.upper()
+            if rng.random() < 0.1:
+                t += rng.choice(["!", "?", ",", "...", "!!"])
+            toks.append(t)
+        texts.append((i, rng.choice([" ", "  ", "\t"]).join(toks)))
+    df = spark.createDataFrame(texts, "id int, text string")
+    scored = score_texts(df, "text", load_lexicon(read_table(spark, root, "sentiment_lexicon")))
+    _check([(r.text, (r.compound, r.positive, r.negative, r.neutral)) for r in scored.collect()],
+           (words, boosters, negators))

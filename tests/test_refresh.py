@@ -36,3 +36,16 @@ def test_stored_wins_keeps_stored_rows_and_version(spark, data_dir):
     changed = {r.ticker for r in spark.read.parquet(result.changed_path).collect()}
     built = {r.ticker for r in spark.read.parquet(result.features_path).select("ticker").distinct().collect()}
     assert built == changed
+
+
+def test_recomputed_indicators_equal_a_full_rebuild(spark, data_dir):
+    from tidemark.plans.indicator_jobs import extended_indicators
+
+    root = f"{data_dir}/sf0.001"
+    out = tempfile.mkdtemp(prefix="refresh-")
+    result = refresh_recompute(spark, root, cutoff="2024-11-01 00:00:00", out_base=out)
+    rebuilt = spark.read.parquet(result.features_path)
+    changed = spark.read.parquet(result.changed_path)
+    full = extended_indicators(result.bars).join(changed, "ticker", "left_semi").select(*rebuilt.columns)
+    assert rebuilt.count() == full.count() > 0
+    assert rebuilt.exceptAll(full).count() == 0
