@@ -87,3 +87,22 @@ def test_fixed_coefficient_scoring_matches_numpy(spark, data_dir):
         got = scored[(r.ticker, r.date)]
         assert abs(got.prob_up - 1 / (1 + math.exp(-m))) < 1e-9
         assert got.prediction == (1 if got.prob_up > 0.5 else 0)
+
+
+def test_latest_model_is_the_most_recently_trained(spark):
+    import time
+
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    from tidemark.models.store import latest_model
+
+    df = spark.createDataFrame([([0.0], 0.0), ([1.0], 1.0), ([2.0], 1.0)], "f array<double>, label double") \
+        .select(array_to_vector("f").alias("features"), "label")
+    model = LogisticRegression(maxIter=5).fit(df)
+    root = tempfile.mkdtemp(prefix="store-")
+    save_model(spark, model, f"{root}/a", "direction", ["f"], {"accuracy": 0.5})
+    time.sleep(1.1)
+    save_model(spark, model, f"{root}/b", "direction", ["f"], {"accuracy": 0.6})
+    best = latest_model(spark, f"{root}/*/meta").collect()
+    assert len(best) == 1 and best[0].model_path == f"{root}/b/model"
