@@ -141,3 +141,17 @@ def test_random_texts_match_rules(spark, data_dir):
     scored = score_texts(df, "text", load_lexicon(read_table(spark, root, "sentiment_lexicon")))
     _check([(r.text, (r.compound, r.positive, r.negative, r.neutral)) for r in scored.collect()],
            (words, boosters, negators))
+
+
+def test_corpus_rules_filter_per_ticker(spark):
+    import datetime as dt
+
+    from tidemark.plans.text_jobs import corpus_rules_filter
+
+    # Made-up article rows for the test.
+    rows = [("QQQ", dt.date(2020, 6, 1), "old title"), ("QQQ", dt.date(2021, 6, 1), "new title"),
+            ("XLI", dt.date(2020, 6, 1), "plain title"), ("XLI", dt.date(2020, 6, 2), "café title"),
+            ("SPY", dt.date(2019, 1, 1), "any title")]
+    df = spark.createDataFrame(rows, "ticker string, date date, title string")
+    kept = df.where(corpus_rules_filter({"QQQ": {"start": "2021-01-01"}, "XLI": {"ascii_titles": True}}))
+    assert sorted(r.title for r in kept.collect()) == ["any title", "new title", "plain title"]

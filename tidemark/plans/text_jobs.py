@@ -34,13 +34,34 @@ def lexicon_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
                              read_table(spark, root, "sentiment_lexicon"))
 
 
+def corpus_rules_filter(rules: dict[str, dict]) -> F.Column:
+    """One filter applying per-ticker corpus rules: ``start`` (first date kept) and ``ascii_titles``.
+
+    Tickers without a rule keep every row.
+    """
+    from tidemark.plans.label_jobs import ascii_only
+
+    keep = ~F.col("ticker").isin(list(rules)) if rules else F.lit(True)
+    for ticker, rule in rules.items():
+        cond = F.col("ticker") == F.lit(ticker)
+        if rule.get("start") is not None:
+            cond = cond & (F.col("date") >= F.lit(rule["start"]).cast("date"))
+        if rule.get("ascii_titles"):
+            cond = cond & ascii_only("title")
+        keep = keep | cond
+    return keep
+
+
 def text_sentiment_model(spark: SparkSession, articles: DataFrame, headlines: DataFrame, out: str,
-                         headline_ticker: str = "QQQ", holdout: float = 0.1, seed: int = 42) -> DataFrame:
+                         headline_ticker: str = "QQQ", holdout: float = 0.1, seed: int = 42,
+                         corpus_rules: dict[str, dict] | None = None) -> DataFrame:
     """Fit the text models, report validation error per ticker and target, save them and score headlines.
 
-    The corpus is the clean labelled articles split by a seeded holdout of
-    about ``holdout``.  Headlines are scored as ``headline_ticker : text``
-    and written under ``out``; the models are saved there too.
+    The corpus is the clean labelled articles, optionally narrowed per ticker
+    by ``corpus_rules`` (for example ``{"QQQ": {"start": "2021-01-01"},
+    "XLI": {"ascii_titles": True}}``), split by a seeded holdout of about
+    ``holdout``.  Headlines are scored as ``headline_ticker : text`` and
+    written under ``out``; the models are saved there too.
     """
     from pyspark import StorageLevel
 
@@ -48,6 +69,8 @@ def text_sentiment_model(spark: SparkSession, articles: DataFrame, headlines: Da
     from tidemark.operators.splits import random_holdout
     from tidemark.plans.label_jobs import clean_article_corpus
 
+    if corpus_rules:
+        articles = articles.where(corpus_rules_filter(corpus_rules))
     corpus = random_holdout(clean_article_corpus(articles), fraction=holdout, seed=seed)
     featurized = hashed_features(with_terms(corpus)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
