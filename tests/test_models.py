@@ -108,3 +108,23 @@ def test_booster_on_tiny_input(n):
     x, y = _planted(max(n, 1))
     booster = fit_booster(x[:n], y[:n])
     assert booster.probability(x).shape == (len(x),)
+
+
+def test_sequence_models_report_failed_tickers_and_go_on(spark):
+    from tidemark.models.sequences import train_sequence_models
+
+    rng = np.random.default_rng(11)
+    rows = []
+    # Made-up panel for the test: one ticker with a long history, one with too few rows for any window.
+    for ticker, n in (("LONG", 300), ("TINY", 12)):
+        for i in range(n):
+            a, b = rng.normal(size=2)
+            rows.append((ticker, dt.date(2020, 1, 1) + dt.timedelta(days=i), float(a), float(b),
+                         float(0.01 * a), float(0.02 * b)))
+    df = spark.createDataFrame(rows, "ticker string, date date, f1 double, f2 double, y5 double, y21 double")
+    out = train_sequence_models(df, ["f1", "f2"], ["y5", "y21"], ["5d", "1m"]).collect()
+    by = {(r.ticker, r.horizon): r for r in out}
+    assert by[("TINY", None)].status == "failed" and "too few windows" in by[("TINY", None)].error
+    for h in ("5d", "1m"):
+        r = by[("LONG", h)]
+        assert r.status == "ok" and r.n > 0 and r.rmse >= r.mae >= 0 and 0 <= r.direction_accuracy <= 1
