@@ -49,3 +49,13 @@ def test_recomputed_indicators_equal_a_full_rebuild(spark, data_dir):
     full = extended_indicators(result.bars).join(changed, "ticker", "left_semi").select(*rebuilt.columns)
     assert rebuilt.count() == full.count() > 0
     assert rebuilt.exceptAll(full).count() == 0
+
+
+def test_no_new_rows_leaves_the_stored_table(spark, data_dir):
+    root = f"{data_dir}/odd"
+    out = tempfile.mkdtemp(prefix="refresh-")
+    result = refresh_recompute(spark, root, cutoff="2030-01-01 00:00:00", out_base=out)
+    stored = read_bar_table(spark, f"{out}/stored")
+    assert result.bars.count() == stored.count()
+    assert result.bars.exceptAll(stored).count() == 0
+    assert spark.read.parquet(result.changed_path).count() == 0
