@@ -39,7 +39,8 @@ def _cell(v):
     if isinstance(v, (bool, np.bool_)):
         return str(bool(v))
     if isinstance(v, (float, np.floating)):
-        return round(float(v) + 1e-9, 6)
+        v = float(v) + 1e-9
+        return round(v, 6) if abs(v) < 1000 else float(f"{v:.9g}")  # sums of large numbers differ in late digits
     if isinstance(v, (int, np.integer)):
         return str(int(v))
     if isinstance(v, pd.Timestamp):

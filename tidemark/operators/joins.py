@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.windows import running, whole
 
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def fill_forward(column: str, key: str = "ticker", order: str = "date") -> Column:

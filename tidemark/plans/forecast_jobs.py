@@ -10,6 +10,7 @@ from tidemark.operators import evaluation as ev
 from tidemark.operators.labels import multi_horizon_targets
 from tidemark.plans.ingest_jobs import CLEAN_BARS_CTE, clean_bars
 from tidemark.plans.sqltext import growth, over, with_ctes
+from tidemark.session import work_path
 from tidemark.sources.tables import read_table
 
 
@@ -52,7 +53,8 @@ def model_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest_long_cash_job(spark: SparkSession, root: str) -> DataFrame:
     five_day = scored(spark, root).where(F.col("horizon") == "5d")
-    summary, _curve = ev.backtest_long_cash(five_day, capital=10_000.0)
+    summary, curve = ev.backtest_long_cash(five_day, capital=10_000.0)
+    curve.write.parquet(work_path(spark, "equity-curve"))
     return summary
 
 

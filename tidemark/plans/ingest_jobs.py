@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.sqltext import with_ctes
-from tidemark.sources.news import parse_news_articles, parse_tone_timeline
-from tidemark.sources.prices import BAR_COLUMNS, clean_price_bars
+from tidemark.session import work_path
+from tidemark.sources.news import parse_news_articles, parse_tone_timeline, payload_rejects
+from tidemark.sources.prices import clean_price_bars, ingest_user_prices
 from tidemark.sources.sentiment import clean_custom_features, clean_daily_sentiment
 from tidemark.sources.social import parse_social_posts
 from tidemark.sources.tables import read_table
@@ -29,17 +30,31 @@ def clean_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return clean_daily_sentiment(read_table(spark, root, "daily_sentiment")).clean
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ingest_user_prices_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_bars(spark, root).select(*BAR_COLUMNS)
+    """Write the clean bar table, by ticker, and the rows set aside; return the bars."""
+    out = work_path(spark, "user-prices")
+    return ingest_user_prices(spark, read_table(spark, root, "price_bars"), f"{out}/bars", f"{out}/quarantine")
 
 
 def ingest_user_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_sentiment(spark, root).select("date", "ticker", "sentiment_score", "news_count")
+    """Write the clean sentiment table and the rows set aside; return the sentiment."""
+    out = work_path(spark, "user-sentiment")
+    cleaned = clean_daily_sentiment(read_table(spark, root, "daily_sentiment"))
+    written(cleaned.quarantine, f"{out}/quarantine")
+    return written(cleaned.clean.select("date", "ticker", "sentiment_score", "news_count"), f"{out}/sentiment")
 
 
 def ingest_custom_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_custom_features(read_table(spark, root, "custom_features")).select(
-        "date", "ticker", "pe_ratio", "short_interest", "analyst_rating")
+    """Write the clean feature table and return it."""
+    clean = clean_custom_features(read_table(spark, root, "custom_features"))
+    return written(clean.select("date", "ticker", "pe_ratio", "short_interest", "analyst_rating"),
+                   work_path(spark, "custom-features"))
 
 
 def normalize_vendor_bars_job(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +62,10 @@ def normalize_vendor_bars_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_news_articles_job(spark: SparkSession, root: str) -> DataFrame:
-    return parse_news_articles(read_table(spark, root, "news_payloads"))
+    """Write the article table and the number of payloads without articles by reason; return the articles."""
+    payloads, out = read_table(spark, root, "news_payloads"), work_path(spark, "news-articles")
+    written(payload_rejects(payloads), f"{out}/rejects")
+    return written(parse_news_articles(payloads), f"{out}/articles")
 
 
 def parse_tone_timeline_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.operators.sentiment import sentiment_features
 from tidemark.plans.indicator_jobs import technical_indicators
@@ -38,15 +39,22 @@ def write_stage_tables(bars: DataFrame, sentiment: DataFrame | None, out: str) -
     return processed
 
 
+def read_processed(spark: SparkSession, processed: str) -> DataFrame:
+    """The published table.  Tickers stay text, also if all of them look like numbers."""
+    found = spark.read.parquet(processed).schema
+    text = StructType([StructField("ticker", StringType()) if f.name == "ticker" else f for f in found])
+    return spark.read.schema(text).parquet(processed)
+
+
 def read_ticker_dataset(spark: SparkSession, processed: str, ticker: str | None = None) -> DataFrame:
     """The published table, or one ticker's rows (a partition-pruned read)."""
-    df = spark.read.parquet(processed)
+    df = read_processed(spark, processed)
     return df if ticker is None else df.where(F.col("ticker") == F.lit(ticker))
 
 
 def published_listing(spark: SparkSession, processed: str) -> DataFrame:
     """One row per published ticker: bar count, first and last date, and the table's column count."""
-    df = spark.read.parquet(processed)
+    df = read_processed(spark, processed)
     return df.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
     ).select(F.col("ticker").cast("string"), "rows", "first_date", "last_date",

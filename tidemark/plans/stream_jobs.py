@@ -37,12 +37,17 @@ def stream_news_daily(spark: SparkSession, source: str, root: str, max_files_per
     return read_daily_news(spark, layout)
 
 
+def _table(name: str) -> str:
+    """A path pattern for a stored table: a stream then takes one file as well as a folder of part files."""
+    return f"{name}.parque[t]"
+
+
 def stream_price_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_price_ingest(spark, root, work_path(spark, "bar-stream"), file_pattern="price_bars.parquet")
+    return stream_price_ingest(spark, f"{root}/{_table('price_bars')}", work_path(spark, "bar-stream"))
 
 
 def stream_news_daily_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_news_daily(spark, root, work_path(spark, "news-stream"), file_pattern="news_articles.parquet")
+    return stream_news_daily(spark, f"{root}/{_table('news_articles')}", work_path(spark, "news-stream"))
 
 
 STREAM_PRICE_INGEST_SQL = INGEST_USER_PRICES_SQL

@@ -16,8 +16,14 @@ TIMELINE_SCHEMA = "struct<timeline: array<struct<tonemean: double, count: bigint
 MIN_BODY_CHARS = 10
 
 
+def _parsed(body: str, schema: str) -> Column:
+    """The one JSON value that a body holds; NULL if it is not valid JSON or anything follows the value."""
+    values = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, values[0])
+
+
 def _articles(body: str = "body") -> Column:
-    return F.from_json(F.col(body), ARTICLES_SCHEMA)["articles"]
+    return _parsed(body, ARTICLES_SCHEMA)["articles"]
 
 
 def payload_outcome(body: str = "body") -> Column:
@@ -25,8 +31,9 @@ def payload_outcome(body: str = "body") -> Column:
     ``no_articles``, ``empty_articles``), or ``ok``."""
     b = F.col(body)
     arts = _articles(body)
+    valid = F.expr(f"try_parse_json({body})").isNotNull() & _parsed(body, "string").isNotNull()
     return (F.when(b.isNull() | (F.length(b) < MIN_BODY_CHARS), "short_body")
-            .when(F.expr(f"try_parse_json({body})").isNull(), "invalid_json")
+            .when(~valid, "invalid_json")
             .when(arts.isNull(), "no_articles")
             .when(F.size(arts) == 0, "empty_articles")
             .otherwise("ok"))
@@ -56,7 +63,7 @@ def parse_tone_timeline(payloads: DataFrame) -> DataFrame:
     element of every payload row of the key.
     """
     items = payloads.select("ticker", F.col("request_date").alias("date"),
-                            F.explode(F.from_json("body", TIMELINE_SCHEMA)["timeline"]).alias("e"))
+                            F.explode(_parsed("body", TIMELINE_SCHEMA)["timeline"]).alias("e"))
     return items.groupBy("ticker", "date").agg(
         F.avg(F.coalesce(F.col("e.tonemean"), F.lit(0.0)) / F.lit(10.0)).alias("sentiment_score"),
         F.sum(F.coalesce(F.col("e.count"), F.lit(0).cast("long"))).alias("news_count"),
