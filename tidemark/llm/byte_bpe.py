@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -97,20 +97,20 @@ class ByteBpe:
         with open(path, "rb") as file:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
-    def piece_ids(self, piece: str, rank: Callable) -> list[int]:
-        """Ids of one pre-token; ``rank`` gives the rank of a pair of byte strings."""
+    def piece_ids(self, piece: str, ranks: dict[bytes, int]) -> list[int]:
+        """Ids of one pre-token; ``ranks`` is the vocabulary, for the merges of what is no entry."""
         data = piece.encode("utf-8", "replace")
         known = self.lookup.get(data)
         if known is not None:
             return [known]
-        return [self.lookup.get(p) for p in merge_pairs([data[i:i + 1] for i in range(len(data))], rank)]
+        return [ranks[p] for p in merge_pairs([data[i:i + 1] for i in range(len(data))], ranks)]
 
     def piece_lookup(self) -> Memo:
         """Ids of pre-tokens as bytes of 32-bit numbers; those met before are remembered, one memory for each worker."""
         if self.digest not in _LOOKUPS:
             _LOOKUPS.clear()
-            ranks = Memo(lambda pair: self.lookup.get(pair[0] + pair[1]))
-            _LOOKUPS[self.digest] = Memo(lambda piece: array("i", self.piece_ids(piece, ranks.__getitem__)).tobytes())
+            ranks = dict(zip(self.lookup.keys, self.lookup.values))
+            _LOOKUPS[self.digest] = Memo(lambda piece: array("i", self.piece_ids(piece, ranks)).tobytes())
         return _LOOKUPS[self.digest]
 
     def encode(self, text: Column) -> Column:

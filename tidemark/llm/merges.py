@@ -4,34 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
+from operator import add
 
 
-def merge_pairs(parts: list, rank: Callable) -> list:
+def merge_pairs(parts: list, ranks: dict, key: Callable = add) -> list:
     """Join adjacent parts, always the pair of lowest rank and of those the leftmost, until no pair has a rank.
 
-    ``rank((a, b))`` is a number, or None for pairs that never join.  Takes
-    n log n steps for n parts, however long the word.
+    ``ranks`` holds the pairs that may join, under ``key(a, b)``; by default
+    under the joined part.  Takes n log n steps for n parts, however long the word.
     """
-    heap = [(r, i, pair) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank(pair)) is not None]
+    rank_of, n = ranks.get, len(parts)
+    width = n.bit_length()
+    place = (1 << width) - 1
+    rank = [rank_of(key(a, b), -1) for a, b in pairwise(parts)]
+    heap = [r << width | i for i, r in enumerate(rank) if r >= 0]  # one number orders by rank, then by place
     if not heap:
         return parts
     heapify(heap)
-    parts, n = [*parts, None], len(parts)
-    after, before = list(range(1, n + 1)), list(range(-1, n))
+    parts = parts.copy()
+    rank += (-1, -1)
+    after, before = list(range(1, n + 2)), list(range(-1, n))
     while heap:
-        _, i, pair = heappop(heap)
-        j = after[i]
-        if (parts[i], parts[j]) != pair:
+        lowest = heappop(heap)
+        i = lowest & place
+        if rank[i] != lowest >> width:
             continue  # one of the two has been merged meanwhile
-        joined = parts[i] = pair[0] + pair[1]
-        parts[j] = None
+        j = after[i]
+        joined = parts[i] = parts[i] + parts[j]
+        parts[j], rank[j] = None, -1
         j = after[i] = after[j]
         before[j] = i
-        if j < n and (r := rank(pair := (joined, parts[j]))) is not None:
-            heappush(heap, (r, i, pair))
+        r = rank[i] = rank_of(key(joined, parts[j]), -1) if j < n else -1
+        if r >= 0:
+            heappush(heap, r << width | i)
         j = before[i]
-        if j >= 0 and (r := rank(pair := (parts[j], joined))) is not None:
-            heappush(heap, (r, j, pair))
+        if j >= 0:
+            r = rank[j] = rank_of(key(parts[j], joined), -1)
+            if r >= 0:
+                heappush(heap, r << width | j)
     return [p for p in parts if p is not None]
 
 

@@ -58,7 +58,7 @@ class TokenCounter:
     def word_tokens(self, word: str) -> int:
         parts = [self.symbols[b] for b in word.encode("utf-8", "replace")]
         parts[-1] += self.suffix
-        return len(merge_pairs(parts, self.ranks.get))
+        return len(merge_pairs(parts, self.ranks, lambda a, b: (a, b)))
 
     def count(self, text: str) -> int:
         total = 0
