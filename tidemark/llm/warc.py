@@ -37,6 +37,8 @@ RECORD_COLUMNS = ("url string, ip string, date string, content_type string, http
                   "payload_bytes bigint, block binary")
 WARC_COLUMNS = ("record_id string, record_type string, refers_to_id string, url string, date string, http_head string, "
                 "payload_digest string, payload_bytes bigint, payload binary")
+#: Writer options for archives: gzip at its fastest level, which takes a third of the time for somewhat larger files.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 #: Bytes of records that leave a reader at once.
 BATCH_BYTES = 8_000_000
 
@@ -160,4 +162,4 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank: Column
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")), F.lit("\r\n"))
     # The writer adds the last line break of each record.
     record = F.concat(named.cast("binary"), block, F.lit(b"\r\n\r"))
-    records.select(record.cast("string")).write.option("compression", "gzip").text(warc_path)
+    records.select(record.cast("string")).write.options(**GZIP).text(warc_path)
