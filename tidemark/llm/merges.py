@@ -47,14 +47,22 @@ def merge_pairs(parts: list, ranks: dict, key: Callable = add) -> list:
 
 
 class Memo(dict):
-    """Results of a function for values seen before; forgets all at once when full, so memory stays bounded."""
+    """Results of a function for values seen before.
 
-    def __init__(self, function: Callable, most: int = 1 << 19) -> None:
+    Holds ``most`` values at most: when half of them are new, those not used
+    since the last time are forgotten.
+    """
+
+    def __init__(self, function: Callable, most: int = 3 << 18) -> None:
         super().__init__()
-        self.function, self.most = function, most
+        self.function, self.most, self.older = function, most, {}
 
     def __missing__(self, value):
-        if len(self) >= self.most:
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
             self.clear()
-        result = self[value] = self.function(value)
+        result = self.older.get(value)
+        if result is None:
+            result = self.function(value)
+        self[value] = result
         return result
