@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import texts
+from tidemark.llm.common import small_batches, texts
 from tidemark.llm.merges import Memo, merge_pairs
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -120,7 +120,7 @@ class ByteBpe:
         @F.arrow_udf("array<int>")
         def encode_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pieces, ids_of = regex.compile(PATTERN), coder.piece_lookup()
-            for batch in batches:
+            for batch in small_batches(batches):
                 ids = [b"".join(map(ids_of.__getitem__, pieces.findall(text))) for text in texts(batch)]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -134,7 +134,7 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             token = dict(zip(coder.lookup.values, coder.lookup.keys))
-            for batch in batches:
+            for batch in small_batches(batches):
                 yield pa.array([b"".join(map(token.__getitem__, row.values.to_numpy().tolist() if row.is_valid else ())) for row in batch], pa.binary())
 
         return decode_ids(ids)

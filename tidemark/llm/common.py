@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,13 @@ def texts(column: pa.Array) -> Iterator[str]:
         yield value.as_py() or ""
 
 
+def small_batches(batches: Iterable[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The same rows in smaller batches, so that results leave the worker before many have piled up."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 

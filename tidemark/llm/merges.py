@@ -53,7 +53,7 @@ class Memo(dict):
     since the last time are forgotten.
     """
 
-    def __init__(self, function: Callable, most: int = 3 << 18) -> None:
+    def __init__(self, function: Callable, most: int = 1 << 18) -> None:
         super().__init__()
         self.function, self.most, self.older = function, most, {}
 
