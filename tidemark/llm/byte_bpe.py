@@ -14,7 +14,8 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import small_batches, texts
-from tidemark.llm.merges import Memo, merge_pairs
+from tidemark.llm.merges import Memo, merge_pairs, merge_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are cut into pre-tokens: English contractions, words, numbers, other signs, white space.
@@ -89,6 +90,7 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.lookup = PerfectHash(ranks)
+        self.byte_ids = [ranks[bytes([b])] for b in range(256)]
         self.digest = xxhash.xxh3_128_hexdigest(b"".join(b"%s %d\n" % item for item in ranks.items()))
 
     @classmethod
@@ -97,47 +99,66 @@ class ByteBpe:
         with open(path, "rb") as file:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
-    def piece_ids(self, piece: str, ranks: dict[bytes, int]) -> list[int]:
-        """Ids of one pre-token; ``ranks`` is the vocabulary, for the merges of what is no entry."""
+    def merges(self) -> dict[int, int]:
+        """Every way to join two entries into a third; an entry's id is its rank."""
+        ids = dict(zip(self.lookup.keys, self.lookup.values))
+        return merge_table((ids[token[:cut]], ids[token[cut:]], rank, rank) for token, rank in ids.items()
+                           for cut in range(1, len(token)) if token[:cut] in ids and token[cut:] in ids)
+
+    def piece_ids(self, piece: str, merges: dict[int, int]) -> list[int]:
+        """Ids of one pre-token: its own if it is an entry, else those its bytes merge to."""
         data = piece.encode("utf-8", "replace")
         known = self.lookup.get(data)
-        if known is not None:
-            return [known]
-        return [ranks[p] for p in merge_pairs([data[i:i + 1] for i in range(len(data))], ranks)]
+        return merge_pairs([self.byte_ids[b] for b in data], merges) if known is None else [known]
 
     def piece_lookup(self) -> Memo:
         """Ids of pre-tokens as bytes of 32-bit numbers; those met before are remembered, one memory for each worker."""
         if self.digest not in _LOOKUPS:
             _LOOKUPS.clear()
-            ranks = dict(zip(self.lookup.keys, self.lookup.values))
-            _LOOKUPS[self.digest] = Memo(lambda piece: array("i", self.piece_ids(piece, ranks)).tobytes())
+            merges = self.merges()
+            _LOOKUPS[self.digest] = Memo(lambda piece: array("i", self.piece_ids(piece, merges)).tobytes())
         return _LOOKUPS[self.digest]
 
-    def encode(self, text: Column) -> Column:
-        """The token ids of a text as ``array<int>``."""
-        coder = self
+    def text_ids(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of each text, batch by batch."""
+        pieces, ids_of = regex.compile(PATTERN), self.piece_lookup()
+        for batch in small_batches(batches):
+            ids = [b"".join(map(ids_of.__getitem__, pieces.findall(text))) for text in texts(batch)]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-        @F.arrow_udf("array<int>")
-        def encode_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces, ids_of = regex.compile(PATTERN), coder.piece_lookup()
-            for batch in small_batches(batches):
-                ids = [b"".join(map(ids_of.__getitem__, pieces.findall(text))) for text in texts(batch)]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+    def id_bytes(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """The bytes of each row of ids, batch by batch."""
+        token = dict(zip(self.lookup.values, self.lookup.keys))
+        for batch in small_batches(batches):
+            yield pa.array([b"".join(map(token.__getitem__, row.values.to_numpy().tolist() if row.is_valid else ())) for row in batch], pa.binary())
 
-        return encode_text(text)
+    def encode(self, text: Column) -> Column:
+        """The token ids of a text as ``array<int>``."""
+        return F.arrow_udf(_over_batches(self.text_ids), "array<int>")(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for."""
-        coder = self
+        return F.arrow_udf(_over_batches(self.id_bytes), "binary")(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, in one pass through Python."""
+
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoded, to_decode = tee(self.text_ids(batches))
+            for ids, decoded in zip(encoded, self.id_bytes(to_decode)):
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return F.arrow_udf(_over_batches(both), "struct<ids:array<int>,decoded:binary>")(text)
+
+
+def _over_batches(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> Callable:
+    """``function`` with the type hints by which Spark knows that it takes and gives batches."""
 
-        @F.arrow_udf("binary")
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = dict(zip(coder.lookup.values, coder.lookup.keys))
-            for batch in small_batches(batches):
-                yield pa.array([b"".join(map(token.__getitem__, row.values.to_numpy().tolist() if row.is_valid else ())) for row in batch], pa.binary())
+    def batchwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return function(batches)
 
-        return decode_ids(ids)
+    return batchwise
 
 
 def encode_documents_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -148,8 +169,7 @@ def encode_documents_job(spark: SparkSession, folder: str, tokenizer_dir: str |
 def encoded_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode whole texts, decode the ids again, and digest both."""
     coder = ByteBpe.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    encoded = documents.select("doc_id", coder.encode(F.col("text")).alias("ids"))
-    both = encoded.select("doc_id", "ids", coder.decode(F.col("ids")).alias("decoded"))
+    both = documents.select("doc_id", coder.round_trip(F.col("text")).alias("both")).select("doc_id", "both.*")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

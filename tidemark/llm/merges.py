@@ -2,48 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
-from operator import add
 
+#: Symbols are numbers of this many bits, so that a pair of them is one number too.
+BITS = 20
+_SYMBOL = (1 << BITS) - 1
 
-def merge_pairs(parts: list, ranks: dict, key: Callable = add) -> list:
-    """Join adjacent parts, always the pair of lowest rank and of those the leftmost, until no pair has a rank.
 
-    ``ranks`` holds the pairs that may join, under ``key(a, b)``; by default
-    under the joined part.  Takes n log n steps for n parts, however long the word.
+def merge_table(merges: Iterable[tuple[int, int, int, int]]) -> dict[int, int]:
+    """Merges ``(left, right, rank, joined)`` as a table from pairs to ranks and joined symbols."""
+    return {left << BITS | right: rank << BITS | joined for left, right, rank, joined in merges}
+
+
+def merge_pairs(symbols: list[int], table: dict[int, int]) -> list[int]:
+    """Join adjacent symbols, always the pair of lowest rank and of those the leftmost, until no pair can join.
+
+    Takes n log n steps for n symbols, however long the word.
     """
-    rank_of, n = ranks.get, len(parts)
+    join_of, n = table.get, len(symbols)
     width = n.bit_length()
     place = (1 << width) - 1
-    rank = [rank_of(key(a, b), -1) for a, b in pairwise(parts)]
-    heap = [r << width | i for i, r in enumerate(rank) if r >= 0]  # one number orders by rank, then by place
+    joins = [join_of(a << BITS | b, -1) for a, b in pairwise(symbols)]
+    heap = [join << width | i for i, join in enumerate(joins) if join >= 0]  # one number orders by rank, then by place
     if not heap:
-        return parts
+        return symbols
     heapify(heap)
-    parts = parts.copy()
-    rank += (-1, -1)
-    after, before = list(range(1, n + 2)), list(range(-1, n))
+    symbols = symbols.copy()
+    joins.append(-1)
+    after, before = list(range(1, n + 1)), list(range(-1, n))
     while heap:
         lowest = heappop(heap)
         i = lowest & place
-        if rank[i] != lowest >> width:
+        join = lowest >> width
+        if joins[i] != join:
             continue  # one of the two has been merged meanwhile
+        joined = symbols[i] = join & _SYMBOL
         j = after[i]
-        joined = parts[i] = parts[i] + parts[j]
-        parts[j], rank[j] = None, -1
+        symbols[j] = joins[j] = -1
         j = after[i] = after[j]
         before[j] = i
-        r = rank[i] = rank_of(key(joined, parts[j]), -1) if j < n else -1
-        if r >= 0:
-            heappush(heap, r << width | i)
+        if j < n:
+            join = joins[i] = join_of(joined << BITS | symbols[j], -1)
+            if join >= 0:
+                heappush(heap, join << width | i)
+        else:
+            joins[i] = -1
         j = before[i]
         if j >= 0:
-            r = rank[j] = rank_of(key(parts[j], joined), -1)
-            if r >= 0:
-                heappush(heap, r << width | j)
-    return [p for p in parts if p is not None]
+            join = joins[j] = join_of(symbols[j] << BITS | joined, -1)
+            if join >= 0:
+                heappush(heap, join << width | j)
+    return [symbol for symbol in symbols if symbol >= 0]
 
 
 class Memo(dict):
@@ -53,7 +64,7 @@ class Memo(dict):
     since the last time are forgotten.
     """
 
-    def __init__(self, function: Callable, most: int = 1 << 18) -> None:
+    def __init__(self, function: Callable, most: int = 1 << 19) -> None:
         super().__init__()
         self.function, self.most, self.older = function, most, {}
 

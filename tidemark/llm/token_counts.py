@@ -15,8 +15,10 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import texts
-from tidemark.llm.merges import Memo, merge_pairs
+from tidemark.llm.merges import Memo, merge_pairs, merge_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Documents with more tokens don't fit the context of the model to be trained.
@@ -50,15 +52,16 @@ class TokenCounter:
         self.words = regex.compile(split["pattern"]["Regex"])
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = regex.compile("|".join(special) or r"(?!)")
-        self.suffix = spec["model"]["end_of_word_suffix"] or ""
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(spec["model"]["merges"])}
-        self.symbols = byte_symbols()
+        suffix = spec["model"]["end_of_word_suffix"] or ""
+        number = defaultdict(count().__next__)  # any number for each symbol, as only merges are counted
+        self.merges = merge_table((number[a], number[b], rank, number[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"]))
+        self.inner = [number[symbol] for symbol in byte_symbols()]
+        self.last = [number[symbol + suffix] for symbol in byte_symbols()]
         self.counts = Memo(self.word_tokens)
 
     def word_tokens(self, word: str) -> int:
-        parts = [self.symbols[b] for b in word.encode("utf-8", "replace")]
-        parts[-1] += self.suffix
-        return len(merge_pairs(parts, self.ranks, lambda a, b: (a, b)))
+        *inner, last = word.encode("utf-8", "replace")
+        return len(merge_pairs([*map(self.inner.__getitem__, inner), self.last[last]], self.merges))
 
     def count(self, text: str) -> int:
         total = 0
