@@ -5,8 +5,8 @@ which no window aggregate expresses exactly.  The panel is grouped by ticker
 and each group runs one vectorised pandas pass that emits every exponential
 column at once.  A ticker's group holds at most one row per calendar day once
 bars are reduced to one per ``(ticker, date)``, so the group size is bounded
-by the calendar, not by the data.  Place this pass after the window operators:
-its input is then already partitioned by ticker and needs no extra exchange.
+by the calendar, not by the data.  Only the key, the date and the price pass through
+Python; the averages are joined back to the other columns.
 
 Null rule: the average is NULL until the first non-NULL input, where it
 equals that input; a NULL input keeps the previous value; after ``k`` rows
@@ -31,27 +31,19 @@ def ewm_adjust_false(values: pd.Series, span: int) -> pd.Series:
     return values.astype("float64").ewm(span=span, adjust=False, ignore_na=False).mean()
 
 
-def _integral_fields(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields
-            if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))]
-
-
 def exponential_averages(df: DataFrame, spans: Sequence[int] = EMA_SPANS, macd: Sequence[int] | None = MACD_SPANS,
                          price: str = "close", key: str = "ticker", order: str = "date",
                          ema_prefix: str = "ema") -> DataFrame:
     """Append ``<ema_prefix>_<span>`` for each span and, unless ``macd`` is None,
     ``macd``, ``macd_signal`` and ``macd_hist`` from ``(fast, slow, signal)`` spans.
 
-    Every input column passes through unchanged.
+    ``(key, order)`` must be unique.  Every input column passes through unchanged.
     """
     spans = list(spans)
     names = [f"{ema_prefix}_{s}" for s in spans]
     if macd is not None:
         names += ["macd", "macd_signal", "macd_hist"]
-    schema = T.StructType(list(df.schema.fields) + [T.StructField(n, T.DoubleType()) for n in names])
-    integral = _integral_fields(df.schema)
-    order_cols = [order] if isinstance(order, str) else list(order)
-
+    fields = [df.schema[key], df.schema[order], *[T.StructField(n, T.DoubleType()) for n in names]]
     macd_spans = tuple(macd) if macd is not None else None
 
     # Self-contained on purpose: executors only need pandas, not this package.
@@ -59,8 +51,8 @@ def exponential_averages(df: DataFrame, spans: Sequence[int] = EMA_SPANS, macd:
         def ewm(values: pd.Series, span: int) -> pd.Series:
             return values.astype("float64").ewm(span=span, adjust=False, ignore_na=False).mean()
 
-        pdf = pdf.sort_values(order_cols, kind="stable").reset_index(drop=True)
-        x = pdf[price]
+        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        x = pdf.pop(price)
         for span, name in zip(spans, names):
             pdf[name] = ewm(x, span)
         if macd_spans is not None:
@@ -70,10 +62,9 @@ def exponential_averages(df: DataFrame, spans: Sequence[int] = EMA_SPANS, macd:
             pdf["macd"] = line
             pdf["macd_signal"] = sig
             pdf["macd_hist"] = line - sig
-        for name in integral:
-            pdf[name] = pdf[name].astype("Int64")
         for name in names:
             pdf[name] = pdf[name].astype("float64").replace([np.inf, -np.inf], np.nan)
         return pdf
 
-    return df.groupBy(key).applyInPandas(per_ticker, schema)
+    averages = df.select(key, order, price).groupBy(key).applyInPandas(per_ticker, T.StructType(fields))
+    return df.join(averages, [key, order], "left").select(*df.columns, *names)

@@ -39,8 +39,8 @@ REFRESH_LAGS = (1, 2, 3, 5, 10)
 def technical_indicators(bars: DataFrame) -> DataFrame:
     """The thirteen standard indicators with partial warm-up.
 
-    One window pass (SMA, RSI, bands share one exchange and sort), then the
-    exponential pass, which reuses that partitioning.
+    One window pass (SMA, RSI, bands share one exchange and sort), joined with
+    the exponential averages of the closes.
     """
     windowed = bars.select("*", *sma_columns(), rsi_column().alias("rsi"), *bollinger_columns())
     out = exponential_averages(windowed)

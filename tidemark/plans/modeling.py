@@ -82,6 +82,7 @@ def build_modeling_table(bars: DataFrame, sentiment: DataFrame | None, h: int =
     """
     windowed = bars.select(*["ticker", "date"], *BAR_FIELDS, *sma_columns(), rsi_column().alias("rsi"),
                            *bollinger_columns())
+    windowed = exponential_averages(windowed)
     if sentiment is None:
         joined = windowed.select("*", *[F.lit(0).cast("long" if c == "news_count" else "double").alias(c)
                                         for c in NEWS_COLUMNS + SENTIMENT_FEATURES])
@@ -92,9 +93,7 @@ def build_modeling_table(bars: DataFrame, sentiment: DataFrame | None, h: int =
         joined = fill_gaps(joined, NEWS_COLUMNS + SENTIMENT_FEATURES, backfill=backfill, constant=0)
     w = by_key()
     lagged = joined.select("*", *[F.lag(c, k).over(w).alias(f"{c}_lag_{k}") for c in LAG_COLUMNS for k in LAGS])
-    labelled = forward_target(lagged, h=h, target_type="binary", unknown=unknown)
-    # The exponential pass runs last: its input is already partitioned by ticker.
-    return exponential_averages(labelled).select(*MODELING_COLUMNS)
+    return forward_target(lagged, h=h, target_type="binary", unknown=unknown).select(*MODELING_COLUMNS)
 
 
 def modeling_table(spark: SparkSession, root: str, sentiment: str = "blended", **kwargs) -> DataFrame:
