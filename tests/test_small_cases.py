@@ -215,9 +215,12 @@ def test_exact_quantiles_with_heavy_repeats(spark):
     rng = random.Random(3)
     values = [5.0] * 400 + [rng.uniform(0, 10) for _ in range(300)] + [None] * 5
     df = spark.createDataFrame([("g", v) for v in values] + [("h", 1.0), ("h", 3.0)], "g string, v double")
-    # Small buckets force the narrowing rounds to run.
-    out = {r["g"]: r for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.9], ["a", "b", "c"], buckets=4,
-                                              max_distinct=20).collect()}
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # so that the few values lie in several partitions
+    try:
+        out = {r["g"]: r for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.9], ["a", "b", "c"]).collect()}
+    finally:
+        spark.conf.unset(coalesce)
     import numpy as np
     real = np.array([v for v in values if v is not None])
     for name, q in (("a", 0.25), ("b", 0.5), ("c", 0.9)):
