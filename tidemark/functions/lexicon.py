@@ -22,22 +22,16 @@ The rules follow the published valence-aware method for short social text
 A text without tokens is wholly neutral (compound 0, neutral share 1); a NULL
 text gives NULL scores.
 
-Scoring is row-local: the lexicon is bounded in size (checked), turned into a
-constant map that ships with the tasks like a broadcast, and every rule is a
-built-in array expression evaluated in the JVM.  No shuffle and no Python
-runs per row.
+The lexicon may have any size: the distinct texts' tokens are joined with it, and
+each text gets the few entries that it uses.  Every rule is then a built-in
+array expression evaluated in the JVM.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon turned into a constant map; beyond this the lexicon is not a small lookup table.
-LEXICON_ROW_LIMIT = 100_000
-
 # Constants of the scoring rules (see the module docstring).
 BOOSTER_DISTANCE_WEIGHTS = (1.0, 0.95, 0.9)
 CAPS_BOOST = 0.733
@@ -53,37 +47,30 @@ NORMALIZE_ALPHA = 15.0
 SCORE_COLUMNS = ["compound", "positive", "negative", "neutral"]
 
 
-@dataclass
-class Lexicon:
-    """The lexicon as constant expressions: word valences, booster scalars and the negator list."""
+def load_lexicon(table: DataFrame) -> DataFrame:
+    """One row per looked-up token of a ``(token, valence, kind)`` table: its ``word`` and ``booster`` valence, and ``negator``."""
+    def valence(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("valence"))).alias(kind)
 
-    words: Column
-    boosters: Column
-    negators: Column
+    return table.groupBy(_lookup_form(F.col("token")).alias("token")).agg(
+        valence("word"), valence("booster"), F.max(F.col("kind") == "negator").alias("negator"))
 
 
-def _constant_map(pairs: list[tuple[str, float]]) -> Column:
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(F.array(*[F.lit(k) for k, _ in pairs]),
-                             F.array(*[F.lit(float(v)) for _, v in pairs]))
+def _lookup_form(token: Column) -> Column:
+    return F.regexp_replace(F.lower(token), "'", "")
 
 
-def load_lexicon(table: DataFrame, limit: int = LEXICON_ROW_LIMIT) -> Lexicon:
-    """Turn a ``(token, valence, kind)`` table into constant lookup expressions.
+def _used_entries(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """For each distinct text with lexicon tokens: its words and boosters as maps, and its negators."""
+    def entries(kind: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col(kind).isNotNull(), F.struct("token", kind))))
 
-    The table's size is checked before it is read into the tasks' closures.
-    """
-    n = table.count()
-    if n > limit:
-        raise ValueError(f"lexicon has {n} rows, more than the {limit} that are shipped as a constant")
-    rows = table.select(F.lower(F.regexp_replace("token", "'", "")).alias("token"), "valence", "kind").collect()
-    words = sorted({(r.token, r.valence) for r in rows if r.kind == "word" and r.valence is not None})
-    boosters = sorted({(r.token, r.valence) for r in rows if r.kind == "booster" and r.valence is not None})
-    negators = sorted({r.token for r in rows if r.kind == "negator"})
-    return Lexicon(words=_constant_map(list(dict(words).items())),
-                   boosters=_constant_map(list(dict(boosters).items())),
-                   negators=F.array(*[F.lit(t) for t in negators]).cast("array<string>"))
+    distinct = df.select(F.col(text).alias("_lx_text")).distinct()
+    found = distinct.select("_lx_text", F.explode(F.array_distinct(F.transform(
+        tokens(F.col("_lx_text")), _lookup_form))).alias("token")).join(lexicon, "token")
+    return found.groupBy("_lx_text").agg(
+        entries("word").alias("_lx_words"), entries("booster").alias("_lx_boosters"),
+        F.collect_list(F.when(F.col("negator"), F.col("token"))).alias("_lx_negators"))
 
 
 def tokens(text: Column) -> Column:
@@ -107,7 +94,7 @@ def _shifted(values: Column, n: Column, k: int) -> Column:
                     F.slice(values, 1, F.greatest(n - k, F.lit(0))))
 
 
-def score_texts(df: DataFrame, text: str, lexicon: Lexicon, prefix: str = "") -> DataFrame:
+def score_texts(df: DataFrame, text: str, lexicon: DataFrame, prefix: str = "") -> DataFrame:
     """Append ``compound``, ``positive``, ``negative`` and ``neutral`` (each with ``prefix``) for ``text``.
 
     Every per-text quantity (token neighbours, the capitals test, the place
@@ -115,8 +102,9 @@ def score_texts(df: DataFrame, text: str, lexicon: Lexicon, prefix: str = "") ->
     pass, so the cost is linear in the length of the text.
     """
     tok, low, val, n = "_lx_tok", "_lx_low", "_lx_val", "_lx_n"
-    out = df.withColumn(tok, tokens(F.col(text)))
-    out = out.withColumn(low, F.transform(F.col(tok), lambda t: F.regexp_replace(F.lower(t), "'", "")))
+    out = df.join(_used_entries(df, text, lexicon), F.col(text) == F.col("_lx_text"), "left")
+    out = out.withColumn(tok, tokens(F.col(text)))
+    out = out.withColumn(low, F.transform(F.col(tok), _lookup_form))
     out = out.withColumn(n, F.size(F.col(tok)))
     upper = F.transform(F.col(tok), _is_upper)
     uppers = F.size(F.filter(F.col(tok), _is_upper))
@@ -133,12 +121,12 @@ def score_texts(df: DataFrame, text: str, lexicon: Lexicon, prefix: str = "") ->
 
     def lookups(x: Column) -> Column:
         """Each token's lexicon lookups, computed once: valence, booster sum, negation, capitals, place."""
-        boost = sum(F.coalesce(F.try_element_at(lexicon.boosters, x[f"_lx_p{k}"]), F.lit(0.0)) * w
+        boost = sum(F.coalesce(F.try_element_at(F.col("_lx_boosters"), x[f"_lx_p{k}"]), F.lit(0.0)) * w
                     for k, w in enumerate(BOOSTER_DISTANCE_WEIGHTS, start=1))
         negated = F.lit(False)
         for k in range(1, 4):
-            negated = negated | F.coalesce(F.array_contains(lexicon.negators, x[f"_lx_p{k}"]), F.lit(False))
-        return F.struct(F.coalesce(F.try_element_at(lexicon.words, x[low]), F.lit(0.0)).alias("base"),
+            negated = negated | F.coalesce(F.array_contains(F.col("_lx_negators"), x[f"_lx_p{k}"]), F.lit(False))
+        return F.struct(F.coalesce(F.try_element_at(F.col("_lx_words"), x[low]), F.lit(0.0)).alias("base"),
                         boost.alias("boost"), negated.alias("negated"),
                         (x["_lx_mixed"] & x["_lx_upper"]).alias("caps"), x["_lx_pos"].alias("place"))
 
