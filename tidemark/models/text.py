@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 TARGETS = ["sentiment_score", "sentiment_positive", "sentiment_negative", "sentiment_neutral"]
 MAX_TOKENS = 128
-HASH_DIMS = 1 << 18
+#: Slots for each distinct term, so that few terms share one.
+SLOTS_PER_TERM = 8
 REG_PARAM = 0.01
 
 
@@ -30,7 +31,13 @@ def model_terms(text: Column, ticker: Column, max_tokens: int = MAX_TOKENS) -> C
                     F.transform(tokens, lambda t: F.concat(ticker, F.lit("|"), t)))
 
 
-def hashed_features(df: DataFrame, dims: int = HASH_DIMS) -> DataFrame:
+def hash_size(df: DataFrame) -> int:
+    """The number of hash slots for the terms of ``df``: a power of two that grows with their count."""
+    terms = df.select(F.explode("_terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
+    return 1 << (SLOTS_PER_TERM * terms).bit_length()
+
+
+def hashed_features(df: DataFrame, dims: int) -> DataFrame:
     return HashingTF(inputCol="_terms", outputCol="features", numFeatures=dims).transform(df).drop("_terms")
 
 

@@ -65,14 +65,16 @@ def text_sentiment_model(spark: SparkSession, articles: DataFrame, headlines: Da
     """
     from pyspark import StorageLevel
 
-    from tidemark.models.text import TARGETS, fit_text_models, hashed_features, predict_scores, with_terms
+    from tidemark.models.text import TARGETS, fit_text_models, hash_size, hashed_features, predict_scores, with_terms
     from tidemark.operators.splits import random_holdout
     from tidemark.plans.label_jobs import clean_article_corpus
 
     if corpus_rules:
         articles = articles.where(corpus_rules_filter(corpus_rules))
     corpus = random_holdout(clean_article_corpus(articles), fraction=holdout, seed=seed)
-    featurized = hashed_features(with_terms(corpus)).persist(StorageLevel.MEMORY_AND_DISK)
+    corpus = with_terms(corpus)
+    slots = hash_size(corpus)
+    featurized = hashed_features(corpus, slots).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         models = fit_text_models(featurized.where(F.col("split") == "train"))
         scored = predict_scores(models, featurized)
@@ -88,7 +90,7 @@ def text_sentiment_model(spark: SparkSession, articles: DataFrame, headlines: Da
         model.write().overwrite().save(f"{out}/models/{target}")
     prefixed = headlines.select("headline_id", F.lit(headline_ticker).alias("ticker"), F.concat(
         F.lit(headline_ticker), F.lit(" : "), F.coalesce(F.col("text"), F.lit(""))).alias("text"))
-    predict_scores(models, hashed_features(with_terms(prefixed))).select(
+    predict_scores(models, hashed_features(with_terms(prefixed), slots)).select(
         "headline_id", "ticker", *[F.col(f"pred_{t}").alias(t) for t in TARGETS]
     ).write.mode("overwrite").parquet(f"{out}/scored_headlines")
     stored = spark.read.parquet(f"{out}/validation")
