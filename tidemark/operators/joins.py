@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.windows import running, whole
 
 
-
 def fill_forward(column: str, key: str = "ticker", order: str = "date") -> Column:
     """Nearest earlier non-NULL value of ``column`` (the value itself when present)."""
     return F.last(F.col(column), ignorenulls=True).over(running(key, order))
@@ -87,13 +86,12 @@ def merge_with_defaults(bars: DataFrame, sentiment: DataFrame, default_score: fl
 def cross_ticker_ratio(bars: DataFrame, a: str = "QQQ", b: str = "SPY") -> DataFrame:
     """Attach tickers ``a`` and ``b``'s same-day closes and ``a_close / b_close``.
 
-    The two benchmark series hold at most one row per date each; they are
-    joined on ``date`` and Spark picks a broadcast when they are small.
+    One pass gathers both closes by date; the result has one row per date.
     """
-    def one(ticker: str, name: str) -> DataFrame:
-        return bars.where(F.col("ticker") == ticker).select("date", F.col("close").alias(name))
+    def close_of(ticker: str) -> Column:
+        return F.max(F.when(F.col("ticker") == ticker, F.col("close")))
 
-    pair = one(a, "a_close").join(one(b, "b_close"), "date", "full")
+    pair = bars.where(F.col("ticker").isin(a, b)).groupBy("date").agg(close_of(a).alias("a_close"), close_of(b).alias("b_close"))
     out = bars.join(pair, "date", "left")
     return out.select("ticker", "date", "close", "a_close", "b_close",
                       F.try_divide(F.col("a_close"), F.col("b_close")).alias("ratio"))
