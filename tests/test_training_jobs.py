@@ -49,14 +49,15 @@ def test_text_model_beats_the_mean_on_planted_words(spark):
                                            "sentiment_neutral double")
     headlines = spark.createDataFrame([(1, "shares rally"), (2, None)], "headline_id long, text string")
     out = tempfile.mkdtemp(prefix="text-model-")
-    report = {(r.ticker, r.target): r for r in text_sentiment_model(spark, articles, headlines, out).collect()}
+    report = {(r.ticker, r.target): r for r in text_sentiment_model(
+        spark, articles, headlines, out, headline_ticker="AAA").collect()}
     assert len(report) == 8
     # The mean predictor's squared error on the score is about 0.36; the text model must do far better.
     for ticker in ("AAA", "BBB"):
         r = report[(ticker, "sentiment_score")]
         assert r.n_val > 0 and r.val_mse < 0.05
     scored = {r.headline_id: r for r in spark.read.parquet(f"{out}/scored_headlines").collect()}
-    assert set(scored) == {1, 2} and scored[1].sentiment_score > 0
+    assert set(scored) == {1, 2} and scored[1].sentiment_score > 0.1
 
 
 def test_fixed_coefficient_scoring_matches_numpy(spark, data_dir):
