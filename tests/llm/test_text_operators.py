@@ -103,6 +103,25 @@ def test_fingerprints_follow_shared_text():
     assert syncmers.likeness(fp(a), fp("put in front " + a)) > 0.9
 
 
+def test_short_texts_have_fingerprints_that_follow_shared_text():
+    texts = [prose(i, 40)[:n] for i, n in enumerate(range(1, 120))]
+    fps = [syncmers.fingerprint(t) for t in texts]
+    assert all(fps) and len(set(fps)) == len(fps)
+    assert max(syncmers.likeness(a, b) for a, b in zip(fps, fps[1:])) < 0.1
+    near = [syncmers.likeness(fp, syncmers.fingerprint(t[:len(t) * 2 // 3] + prose(len(t) + 500, 40)[:len(t) // 3]))
+            for t, fp in zip(texts, fps) if len(t) >= 40]
+    assert sum(near) / len(near) > 0.5 and sum(n == 0 for n in near) <= 2
+
+
+def test_fingerprints_compared_at_once_equal_those_compared_later(spark):
+    rows = documents(spark, [*ODD_TEXTS, prose(1, 90), prose(1, 70)]).withColumn("other", F.lit(prose(1, 80)))
+    found = syncmers.compared(F.col("text"), F.col("other"))
+    one, other = syncmers.fingerprint_of(F.col("text")), syncmers.fingerprint_of(F.col("other"))
+    both = rows.select(found.alias("found"), one.alias("one"), other.alias("other")).withColumn(
+        "likeness", syncmers.likeness_of(F.col("one"), F.col("other"))).collect()
+    assert [[tuple(f) for f in r["found"]] for r in both] == [[(r["one"], 1.0), (r["other"], r["likeness"])] for r in both]
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     items = [(i, prose(100 + i, 30)) for i in range(40)]
     rnd = random.Random(3)

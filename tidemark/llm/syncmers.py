@@ -7,6 +7,10 @@ each as eight hexadecimal digits that mix its hash with its distance from the
 anchor before.  Likeness is the share of anchors that two fingerprints have in
 common, each at the same distance from its neighbour.
 
+A short text may hold no closed syncmer; its k-mer with the smallest hash then
+stands in, so every text but the empty one has an anchor.  Texts that agree on
+fewer characters in a row than a k-mer has share none.
+
 Defined results: a null text counts as empty; an empty text has an empty
 fingerprint, which is like another empty one (1) and unlike any other (0); a
 text shorter than a k-mer is one anchor; equal texts have equal fingerprints.
@@ -14,15 +18,17 @@ text shorter than a k-mer is one anchor; equal texts have equal fingerprints.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import texts
+from tidemark.llm.common import small_batches, texts
 
 #: Characters of a k-mer and of the s-mers inside it; both are built by doubling or sums of such.
-KMER, SMER = 48, 8
+KMER, SMER = 16, 4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,14 +58,17 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Places (in characters) and hashes of a text's closed syncmers."""
+    """Places (in characters) and hashes of a text's closed syncmers, or of its k-mer with the smallest hash if it has none."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     if len(points) < KMER:
         return np.zeros(min(len(points), 1), np.int64), _hashes(points, len(points)) if len(points) else points
     inner, width = _hashes(points, SMER), KMER - SMER + 1
     least = _window_minima(inner, width)
     places = np.flatnonzero((inner[:len(least)] == least) | (inner[width - 1:] == least))
-    return places, _hashes(points, KMER)[places]
+    hashes = _hashes(points, KMER)
+    if not len(places):
+        places = hashes.argmin(keepdims=True)
+    return places, hashes[places]
 
 
 def fingerprint(text: str) -> str:
@@ -97,3 +106,20 @@ def likeness_of(a: Column, b: Column) -> Column:
         return pa.array([likeness(x, y) for x, y in zip(texts(a), texts(b))], pa.float64())
 
     return likenesses(a, b)
+
+
+def compared(text: Column, *others: Column) -> Column:
+    """An array of ``fingerprint`` and ``likeness`` to the first text, of each text; the first comes first.
+
+    Fingerprints are compared where they are made and leave in small batches, so
+    this takes less memory than :func:`likeness_of` over new fingerprints.
+    """
+    kind = pa.list_(pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())]))
+
+    @F.arrow_udf("array<struct<fingerprint:string,likeness:double>>")
+    def comparisons(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in small_batches(batches):
+            rows = ([fingerprint(t) for t in texts(row.values)] for row in batch)
+            yield pa.array([[{"fingerprint": f, "likeness": likeness(row[0], f)} for f in row] for row in rows], kind)
+
+    return comparisons(F.array(text, *others))
