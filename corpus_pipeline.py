@@ -14,7 +14,7 @@ from tidemark.llm.byte_bpe import encoded_digests
 from tidemark.llm.decontaminate import all_leaks
 from tidemark.llm.language import UNKNOWN, fit_language
 from tidemark.llm.quality import GOOD_SCORE, fit_quality
-from tidemark.llm.simhash import near_duplicates
+from tidemark.llm.simhash import without_near_duplicates
 from tidemark.session import work_path
 
 #: A text whose best language has a smaller share of the evidence is in no language the model knows.
@@ -35,10 +35,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id."""
-    found = near_duplicates(docs)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near copies the document with the smallest id; ids may be null or repeated."""
+    return without_near_duplicates(docs)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

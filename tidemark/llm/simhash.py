@@ -30,7 +30,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored, texts
@@ -63,14 +63,14 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(votes * 2 > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed number) of every row."""
+def fingerprint_of(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of a text column as a signed number."""
 
     @F.arrow_udf("bigint")
-    def fingerprint_of(column: pa.Array) -> pa.Array:
+    def fingerprints(column: pa.Array) -> pa.Array:
         return pa.array(np.array([simhash(t, shingle_words) for t in texts(column)], np.uint64).view(np.int64))
 
-    return documents.select("doc_id", fingerprint_of("text").alias("bits"))
+    return fingerprints(text)
 
 
 def _nearby_codewords() -> tuple[np.ndarray, np.ndarray]:
@@ -197,17 +197,38 @@ def links(distinct_bits: DataFrame, max_bits: int = MAX_BITS, cell_rows: int = C
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a bigint, b bigint")
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``bits`` and ``component_id`` of every row: rows with the same component are near copies."""
-    marked = stored(fingerprints(documents, shingle_words), "fingerprints")
+def _rooted(marked: DataFrame, max_bits: int) -> DataFrame:
+    """Each fingerprint once, as ``bits``, with its smallest ``first_id`` and the ``root`` fingerprint of its component."""
     first = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(links(first, max_bits))
-    rooted = (first.join(roots, first["bits"] == roots["node"], "left")
-              .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
+    return (first.join(roots, first["bits"] == roots["node"], "left")
+            .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``bits`` and ``component_id`` of every row: rows with the same component are near copies."""
+    marked = stored(documents.select("doc_id", fingerprint_of(F.col("text"), shingle_words).alias("bits")), "fingerprints")
+    rooted = _rooted(marked, max_bits)
     component = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return marked.join(rooted.join(component, "root").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One whole row of each component: that with the smallest ``doc_id``, null last; ties go by fingerprint, then by text.
+
+    Rows are told apart by their fingerprints, never by ``doc_id``, which may be
+    null or repeated.  Equal fingerprints are folded before they are shuffled.
+    """
+    bits = fingerprint_of(F.col("text"), shingle_words).alias("bits")
+    rooted = _rooted(stored(documents.select("doc_id", bits), "fingerprints"), max_bits)
+    kept = rooted.groupBy("root").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "bits")).alias("least")).select("least.bits")
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    rows = documents.select(bits, F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.struct("doc_id", "text", *others).alias("row")).alias("ranked"))
+    folded = rows.groupBy("bits").agg(F.min("ranked").alias("least"))
+    return folded.join(kept, "bits", "left_semi").select("least.row.*").select(documents.columns)
+
+
 def near_duplicate_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
