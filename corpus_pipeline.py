@@ -22,14 +22,19 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them if the labels don't show it both good and bad texts."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not model.learnt:
+        return docs
     return docs.where(model.score(F.col("text")) >= GOOD_SCORE)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told."""
-    guess = fit_language(docs).predict(F.col("text"))
+    """Documents in a language that can be told; all of them if none names its language."""
+    model = fit_language(docs)
+    if not model.learnt:
+        return docs
+    guess = model.predict(F.col("text"))
     told = docs.select(F.struct(*docs.columns).alias("doc"), guess.alias("guess"))
     return told.where((F.col("guess.lang") != UNKNOWN) & (F.col("guess.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 

@@ -71,6 +71,11 @@ class LanguageModel:
     landmarks: np.ndarray
     weights: np.ndarray
 
+    @property
+    def learnt(self) -> bool:
+        """Whether there was any training text."""
+        return bool(self.languages)
+
     def kernels(self, columns: np.ndarray, gram_sets: list[np.ndarray]) -> np.ndarray:
         """Kernel of each text with each landmark; ``columns`` gives a known n-gram's row, -1 for others."""
         presence = np.zeros((len(gram_sets), len(self.known)), np.float32)

@@ -73,6 +73,11 @@ class QualityModel:
     offset: float
     constant: float | None = None
 
+    @property
+    def learnt(self) -> bool:
+        """Whether the labels were enough to tell texts apart."""
+        return self.constant is None
+
     def statistics(self, counts: np.ndarray) -> np.ndarray:
         part, total = counts[:, :SHARES], counts[:, SHARES:2 * SHARES]
         share = (part + _PRIOR * self.shares) / (total + _PRIOR)
