@@ -135,6 +135,26 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert empty["leaks"] == []
 
 
+def test_leaks_with_a_fifth_of_their_characters_edited_are_found():
+    rnd = random.Random(5)
+
+    def edited(text: str, letters: str) -> str:
+        chars = list(text)
+        for i in rnd.sample(range(len(chars)), len(chars) // 5):
+            chars[i] = rnd.choice(["", rnd.choice(letters), chars[i] + rnd.choice(letters)])
+        return "".join(chars)
+
+    # Made-up texts, also in a script without spaces, and very short ones.
+    signs = "".join(map(chr, range(0x4E00, 0x4F00)))
+    items = [*(prose(i, 30) for i in range(100)), *("".join(rnd.choices(signs, k=90)) for _ in range(100)), *(prose(i, 9)[:20] for i in range(200, 220)), "日本語"]
+    finder = decontaminate.LeakFinder(tuple(enumerate(items)), decontaminate.MAX_EDITS)
+    for change, least in ((lambda t: t, 1), (lambda t: edited(t, "aeior" if t.isascii() else signs), 0.98)):
+        texts = [f"{signs[:40]}{change(t)}{signs[50:90]}" for t in items]
+        found = [i in {item for item, _ in leaks} for i, leaks in enumerate(finder.find(texts))]
+        assert sum(found) >= least * len(items)
+    assert list(finder.find(["", "x", signs])) == [[], [], []]
+
+
 def test_edit_distance_equals_dynamic_programming():
     rnd = random.Random(4)
     for _ in range(50):

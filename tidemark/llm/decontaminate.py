@@ -1,17 +1,15 @@
 """Benchmark items that leaked into documents, with up to a fifth of their characters edited.
 
-Texts are compared as words first.  A random walk over a window of words (the
-CGK embedding) writes down the current word at every step and moves on by a
-random bit that depends on the step and the word; two windows a small edit
-distance apart then agree at most steps.  A key samples a few of these steps,
-so windows that are close share a key with good chance, and several walks and
-several windows of each item bring the chance of finding a leak near one.
-Windows are sized by the items: each holds a quarter to half of its item.  Every
-key includes the window's first word, so only windows that start with such a
-word of an item need a walk.
-
-Candidates are then verified by their exact edit distance in characters, over
-texts in lower case with single spaces.
+Texts are compared as characters, in lower case with single spaces, so scripts
+without spaces are searched like others.  An edited item still shares runs of
+characters with its source, and these lie at nearly the same distance from its
+start: at most as many characters apart as edits are allowed.  Places where an
+item has enough such runs are verified by their exact edit distance.
+
+The runs of items under 48 characters are so short that one always outlasts the
+allowed edits.  Longer items are searched by longer runs, which edits spread
+very evenly may all break; with a fifth of the characters edited at random,
+at least 99 % of leaks are to be found.
 
 The search runs within each document, so nothing is shuffled.  Items go to the
 executors in blocks of bounded size; a larger benchmark takes more passes.
@@ -21,11 +19,8 @@ found each under its own id; other columns are never read.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +31,15 @@ from tidemark.llm.common import texts
 
 #: Edits allowed for each character of an item.
 MAX_EDITS = 0.2
-#: Random walks, windows of each item, and steps that a key samples besides the first.
-WALKS = 8
-WINDOWS = 8
-SAMPLED = 2
-#: Keys that must agree on a place before it is verified.
-MATCHES = 3
-#: Words of text that are searched at once.
-BATCH_WORDS = 1 << 18
+#: Characters of the longest runs that are searched for.
+LONGEST_RUN = 8
+#: An item must share this part of the runs that random edits leave on average with a place.
+LEAST_SHARE = 0.45
+#: Characters of the runs that are counted before a place is verified.
+SHORT_RUN = 4
+#: Characters of text that are searched at once, and pairs of equal runs that are counted at once.
+BATCH_CHARS = 1 << 18
+BATCH_PAIRS = 1 << 21
 #: Characters of benchmark text that go to the executors at once.
 BLOCK_CHARS = 4_000_000
 
@@ -71,113 +67,126 @@ def edit_distance_within(item: str, text: str) -> int:
     return best
 
 
-def _codes(words: list[str]) -> np.ndarray:
-    """A number for each word, the same within a process."""
-    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
+def run_length(size: int, max_edits: float) -> int:
+    """How long the runs are by which an item of ``size`` characters is searched."""
+    lasting = size // (int(max_edits * size) + 1)  # one of this length outlasts any allowed edits
+    return min(LONGEST_RUN, max(lasting, 0 if size < 48 else 6 if size < 160 else 8))
 
 
-@lru_cache(maxsize=None)
-def _walk(size: int, walk: int) -> tuple[frozenset[int], np.ndarray]:
-    """The sampled steps of one random walk over windows of ``size`` words, and a random number for each step."""
-    random = np.random.default_rng([walk, size])
-    sampled = random.choice(np.arange(1, 2 * size), min(SAMPLED, 2 * size - 1), replace=False)
-    return frozenset(sampled.tolist()), random.integers(1, 1 << 62, 2 * size, dtype=np.uint64) | np.uint64(1)
+def _runs(text: str, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the lengths, in ascending order, a hash of every run of so many characters."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    codes, done = points.copy(), 1
+    for length in sorted(lengths):
+        for done in range(done + 1, length + 1):
+            codes = codes[:-1] * np.uint64(0xD6E8FEB86659FD93) + points[done - 1:]
+        yield length, codes * np.uint64(0x9E3779B97F4A7C15)
 
 
-def walk_keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, walk: int) -> np.ndarray:
-    """The key of each window of ``size`` words from ``starts``, under one random walk; ``ends`` are the texts' ends."""
-    sampled, salts = _walk(size, walk)
-    at, ends = starts.copy(), np.minimum(starts + size, ends)
-    key = codes[starts] * salts[0]
-    for step in range(max(sampled, default=0) + 1):
-        word = np.where(at < ends, codes[np.minimum(at, len(codes) - 1)], np.uint64(0))
-        if step in sampled:
-            key = (key ^ key >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + word
-        at += (word * salts[step] >> np.uint64(63)).astype(np.int64)
-    return key
+class _Runs:
+    """The runs of one length of all items that are searched by it."""
 
+    def __init__(self, runs: list[tuple[int, np.ndarray]]) -> None:
+        codes = np.concatenate([c for _, c in runs])
+        order = np.argsort(codes, kind="stable")
+        self.items = np.repeat([i for i, _ in runs], [len(c) for _, c in runs])[order]
+        self.offsets = np.concatenate([np.arange(len(c)) for _, c in runs])[order]
+        self.codes, self.first, self.count = np.unique(codes[order], return_index=True, return_counts=True)
+        self.seen = np.zeros(1 << 22, bool)
+        self.seen[self.codes >> np.uint64(42)] = True
 
-@dataclass(frozen=True)
-class _Window:
-    item: int
-    start: int
+    def pairs(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items that share runs with a text, and where in the text each would start; some at a time."""
+        at = np.flatnonzero(self.seen[codes >> np.uint64(42)])
+        known = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
+        equal = self.codes[known] == codes[at]
+        at, known = at[equal], known[equal]
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.count[known]) // BATCH_PAIRS)) + 1
+        for places, runs in zip(np.split(at, cuts), np.split(known, cuts)):
+            n = self.count[runs]
+            index = np.arange(n.sum()) + np.repeat(self.first[runs] - np.cumsum(n) + n, n)
+            yield self.items[index], np.repeat(places, n) - self.offsets[index]
 
 
 class LeakFinder:
-    """Finds items in texts; holds the keys of the items' windows."""
+    """Finds items in texts; holds the items' runs of characters."""
 
     def __init__(self, items: tuple[tuple[int | None, str], ...], max_edits: float) -> None:
         self.ids = [item_id for item_id, _ in items]
-        self.words = [text.lower().split() for _, text in items]
-        self.texts = [" ".join(words) for words in self.words]
+        self.texts = [" ".join(text.lower().split()) for _, text in items]
         self.max_edits = max_edits
-        self.first_words = np.zeros(1 << 20, bool)
-        windows: dict[tuple[int, int], dict[int, list[_Window]]] = {}
-        for i, words in enumerate(self.words):
-            if not words:
-                continue
-            codes, size = _codes(words), 1 << max(len(words).bit_length() - 2, 0)
-            # Windows start at the longest words, as those are rare.
-            starts = np.array(sorted(range(len(words) - size + 1), key=lambda w: -len(words[w]))[:WINDOWS])
-            self.first_words[codes[starts] >> np.uint64(44)] = True
-            for walk in range(WALKS):
-                keys = windows.setdefault((size, walk), {})
-                for start, key in zip(starts.tolist(), walk_keys(codes, starts, np.full(len(starts), len(codes)), size, walk).tolist()):
-                    keys.setdefault(key, []).append(_Window(i, start))
-        self.windows = {k: (np.sort(np.fromiter(v, np.uint64, len(v))), v) for k, v in windows.items()}
+        sizes = np.array([len(t) for t in self.texts], np.int64)
+        self.edits = (max_edits * sizes).astype(np.int64)
+        self.least = np.array([1 if n < 48 else LEAST_SHARE * n * (1 - max_edits) ** run_length(n, max_edits) for n in sizes.tolist()])
+        runs: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for i, text in enumerate(self.texts):
+            if text:
+                for length, codes in _runs(text, [run_length(len(text), max_edits)]):
+                    runs.setdefault(length, []).append((i, codes))
+        self.runs = {length: _Runs(found) for length, found in runs.items()}
 
     def find(self, batch: Iterable[str]) -> Iterator[list[tuple[int | None, int]]]:
         """For each text the id and number of edits of each item in it; texts are searched some at a time."""
         waiting, size = [], 0
         for text in batch:
-            waiting.append(text.lower().split())
+            waiting.append(" ".join(text.lower().split()))
             size += len(waiting[-1])
-            if size >= BATCH_WORDS:
+            if size >= BATCH_CHARS:
                 yield from self._find(waiting)
                 waiting, size = [], 0
         yield from self._find(waiting)
 
-    def _find(self, docs: list[list[str]]) -> Iterator[list[tuple[int | None, int]]]:
-        codes = _codes(list(chain.from_iterable(docs)))
-        bounds = np.cumsum([0, *map(len, docs)])
-        starts = np.flatnonzero(self.first_words[codes >> np.uint64(44)])
-        owner = np.searchsorted(bounds, starts, side="right") - 1
-        hits: Counter[tuple[int, int, int]] = Counter()
-        for (size, walk), (known, windows) in self.windows.items() if len(starts) else ():
-            keys = walk_keys(codes, starts, bounds[owner + 1], size, walk)
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            for i in np.flatnonzero(known[at] == keys).tolist():
-                doc = int(owner[i])
-                for window in windows[int(keys[i])]:
-                    hits[doc, window.item, int(starts[i] - bounds[doc]) - window.start] += 1
-        places: dict[int, dict[int, set[int]]] = {}
-        for (doc, item, place), n in hits.items():
-            if n >= MATCHES:
-                places.setdefault(doc, {}).setdefault(item, set()).add(place)
-        for doc, words in enumerate(docs):
-            yield self._verified(words, places[doc]) if doc in places else []
-
-    def _verified(self, words: list[str], places: dict[int, set[int]]) -> list[tuple[int | None, int]]:
-        joined = " ".join(words)
-        offsets = np.cumsum([0, *(len(w) + 1 for w in words)])
-        found = ((item, self._edits(item, joined, offsets, sorted(at))) for item, at in sorted(places.items()))
-        return [(self.ids[item], edits) for item, edits in found if edits <= self.max_edits * len(self.texts[item])]
-
-    def _edits(self, item: int, text: str, offsets: np.ndarray, places: list[int]) -> int:
-        """The fewest edits at any of the candidate places, given by the word where the item would start."""
+    def _find(self, docs: list[str]) -> Iterator[list[tuple[int | None, int]]]:
+        joined = "\n".join(docs)  # no item holds a line break
+        bounds = np.cumsum([0, *(len(d) + 1 for d in docs)])
+        places: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        for length, codes in _runs(joined, [n for n in self.runs if n <= len(joined)]):
+            for item, low, high in self._places(self.runs[length], codes):
+                first, last = np.searchsorted(bounds, [max(low, 0), min(high, len(joined))], side="right") - 1
+                for doc in range(first, min(last + 1, len(docs))):
+                    start = int(bounds[doc])
+                    places.setdefault(doc, {}).setdefault(item, []).append((max(low - start, 0), high - start))
+        for doc, text in enumerate(docs):
+            found = ((item, self._edits(item, text, at)) for item, at in sorted(places.get(doc, {}).items()))
+            yield [(self.ids[item], edits) for item, edits in found if edits <= self.edits[item]]
+
+    def _places(self, runs: _Runs, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items and the parts of the text, from and to, that share enough runs with them."""
+        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for items, starts in runs.pairs(codes):
+            # Strips are as wide as the starts of one leak can lie apart, so two neighbours hold them all.
+            strip = starts // (self.edits[items] + 1) + (1 << 20)
+            key, count = np.unique(items << 40 | strip, return_counts=True)
+            keys.append(key)
+            counts.append(count)
+        key, index = np.unique(np.concatenate(keys), return_inverse=True)
+        count = np.bincount(index, np.concatenate(counts), len(key)).astype(np.int64)
+        both = count.copy()
+        both[:-1] += np.where(np.diff(key) == 1, count[1:], 0)
+        for k in key[both >= self.least[key >> 40]].tolist():
+            item, strip = k >> 40, (k & (1 << 40) - 1) - (1 << 20)
+            edits = int(self.edits[item])
+            low = strip * (edits + 1)
+            yield item, low - edits, low + len(self.texts[item]) + 4 * edits + 2
+
+    def _edits(self, item: int, text: str, places: list[tuple[int, int]]) -> int:
+        """The fewest edits at any of the candidate places."""
         wanted = self.texts[item]
         if wanted in text:
             return 0
-        slack = int(self.max_edits * len(wanted)) + 16
-        regions: list[list[int]] = []
-        for place in places:
-            start = int(offsets[min(max(place, 0), len(offsets) - 1)])
-            low, high = max(start - slack, 0), start + len(wanted) + slack
-            if regions and low <= regions[-1][1]:
-                regions[-1][1] = high
+        parts: list[list[int]] = []
+        for low, high in sorted(places):
+            if parts and low <= parts[-1][1]:
+                parts[-1][1] = max(parts[-1][1], high)
             else:
-                regions.append([low, high])
-        return min(edit_distance_within(wanted, text[low:high]) for low, high in regions)
+                parts.append([low, high])
+        near = (text[low:high] for low, high in parts)
+        return min((edit_distance_within(wanted, part) for part in near if self._may_hold(item, part)), default=len(wanted) + 1)
+
+    def _may_hold(self, item: int, part: str) -> bool:
+        """Whether enough short runs are left; an edit breaks no more of them than each has characters, so no leak is lost."""
+        wanted, part = ([t[i:i + SHORT_RUN] for i in range(len(t) - SHORT_RUN + 1)] for t in (self.texts[item], part))
+        return sum(map(set(wanted).__contains__, part)) >= len(wanted) - SHORT_RUN * int(self.edits[item])
 
 
 @lru_cache(maxsize=2)
