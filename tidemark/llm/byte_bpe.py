@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import small_batches, texts
+from tidemark.llm.common import over_batches, small_batches, texts
 from tidemark.llm.merges import Memo, merge_pairs, merge_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -135,11 +135,11 @@ class ByteBpe:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text as ``array<int>``."""
-        return F.arrow_udf(_over_batches(self.text_ids), "array<int>")(text)
+        return F.arrow_udf(over_batches(self.text_ids), "array<int>")(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for."""
-        return F.arrow_udf(_over_batches(self.id_bytes), "binary")(ids)
+        return F.arrow_udf(over_batches(self.id_bytes), "binary")(ids)
 
     def round_trip(self, text: Column) -> Column:
         """A text's ``ids`` and the bytes ``decoded`` from them, in one pass through Python."""
@@ -149,16 +149,7 @@ class ByteBpe:
             for ids, decoded in zip(encoded, self.id_bytes(to_decode)):
                 yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-        return F.arrow_udf(_over_batches(both), "struct<ids:array<int>,decoded:binary>")(text)
-
-
-def _over_batches(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> Callable:
-    """``function`` with the type hints by which Spark knows that it takes and gives batches."""
-
-    def batchwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(batches)
-
-    return batchwise
+        return F.arrow_udf(over_batches(both), "struct<ids:array<int>,decoded:binary>")(text)
 
 
 def encode_documents_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,15 @@ def small_batches(batches: Iterable[pa.Array], rows: int = 256) -> Iterator[pa.A
             yield batch.slice(start, rows)
 
 
+def over_batches(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> Callable:
+    """``function`` with the type hints by which Spark knows that it takes and gives batches."""
+
+    def batchwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return function(batches)
+
+    return batchwise
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from sys import getsizeof
 
 #: Symbols are numbers of this many bits, so that a pair of them is one number too.
 BITS = 20
 _SYMBOL = (1 << BITS) - 1
+_EMPTY = getsizeof(b"")
 
 
 def merge_table(merges: Iterable[tuple[int, int, int, int]]) -> dict[int, int]:
@@ -57,23 +59,49 @@ def merge_pairs(symbols: list[int], table: dict[int, int]) -> list[int]:
     return [symbol for symbol in symbols if symbol >= 0]
 
 
+def merge_few_pairs(symbols: list[int], table: dict[int, int]) -> list[int]:
+    """The same as :func:`merge_pairs`; quicker for an ordinary word, but its steps grow with the square of a word's length."""
+    join_of, none = table.get, 1 << 2 * BITS
+    symbols = symbols.copy()
+    joins = [join_of(a << BITS | b, none) for a, b in pairwise(symbols)]
+    while joins and (join := min(joins)) != none:
+        i = joins.index(join)
+        joined = symbols[i] = join & _SYMBOL
+        del symbols[i + 1], joins[i]
+        if i < len(joins):
+            joins[i] = join_of(joined << BITS | symbols[i + 1], none)
+        if i:
+            joins[i - 1] = join_of(symbols[i - 1] << BITS | joined, none)
+    return symbols
+
+
 class Memo(dict):
-    """Results of a function for values seen before.
+    """Results of a function for values seen before, within a limit of about ``most_bytes``.
 
-    Holds ``most`` values at most: when half of them are new, those not used
-    since the last time are forgotten.
+    When half of the limit is taken by new results, those not used since the
+    last time are forgotten.  Values and results are strings or bytes.
     """
 
-    def __init__(self, function: Callable, most: int = 1 << 19) -> None:
+    #: What an entry takes besides its characters and bytes: two object headers and a slot in the table.
+    ENTRY_BYTES = 200
+
+    def __init__(self, function: Callable, most_bytes: int = 1 << 25) -> None:
         super().__init__()
-        self.function, self.most, self.older = function, most, {}
+        self.function, self.most_bytes, self.older, self.taken = function, most_bytes, {}, 0
 
     def __missing__(self, value):
-        if len(self) >= self.most // 2:
+        if self.taken >= self.most_bytes // 2:
             self.older = dict(self)
             self.clear()
+            self.taken = 0
         result = self.older.get(value)
         if result is None:
             result = self.function(value)
+        self.taken += self.ENTRY_BYTES + getsizeof(value) + getsizeof(result) - 2 * _EMPTY
         self[value] = result
         return result
+
+    def forget(self) -> None:
+        """Free all memory that results take."""
+        self.clear()
+        self.older, self.taken = {}, 0
