@@ -16,11 +16,11 @@ times.  A group is one ticker's history, bounded by the calendar.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
@@ -97,3 +97,32 @@ def train_sequence_models(rows: DataFrame, features: Sequence[str], targets: Seq
     complete = rows.select("ticker", "date", *[F.col(c).cast("double") for c in needed]).na.drop(subset=needed)
     return complete.groupBy("ticker").applyInPandas(
         _fit_ticker(features, targets, names, length, r, v, min_windows), RESULT_SCHEMA)
+
+
+def latest_windows(rows: DataFrame, features: Sequence[str], length: int) -> DataFrame:
+    """Each ticker's last ``length`` complete rows as one array ``window`` in order of date; tickers with fewer are left out."""
+    complete = rows.select("ticker", "date", F.array(*[F.col(c).cast("double") for c in features]).alias("x")).where(
+        ~F.exists("x", lambda value: value.isNull() | F.isnan(value)))
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("date").desc()))
+    last = complete.withColumn("rank", rank).where(F.col("rank") <= length)
+    gathered = last.groupBy("ticker").agg(F.max("date").alias("date"), F.sort_array(F.collect_list(F.struct("date", "x"))).alias("days"))
+    return gathered.where(F.size("days") == length).select("ticker", "date", F.flatten(F.transform("days", lambda d: d["x"])).alias("window"))
+
+
+def predict_latest_windows(rows: DataFrame, models: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Forward returns that stored models ``(ticker, model)`` expect after each ticker's last window, one row per horizon."""
+    first = models.select("model").first()
+    if first is None:
+        return rows.sparkSession.createDataFrame([], "ticker string, horizon string, date date, predicted_return double")
+    inputs = json.loads(first["model"])
+    names = list(names)
+
+    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ticker, date, window, text in zip(batch["ticker"], batch["date"], batch["window"], batch["model"]):
+                model = {name: np.array(value) for name, value in json.loads(text).items() if name in ("mean", "std", "coef", "intercept")}
+                returns = (window - model["mean"]) / model["std"] @ model["coef"] + model["intercept"]
+                yield pd.DataFrame({"ticker": ticker, "horizon": names, "date": date, "predicted_return": returns})
+
+    windows_ = latest_windows(rows, inputs["features"], inputs["length"]).join(models.select("ticker", "model"), "ticker")
+    return windows_.mapInPandas(predict, "ticker string, horizon string, date date, predicted_return double")

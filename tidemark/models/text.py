@@ -1,63 +1,128 @@
-"""Learning the four article sentiment scores from ticker-prefixed titles.
-
-Text becomes hashed term counts: the lower-cased word tokens of the model
-text (``ticker : title``), cut to the first 128 tokens, each crossed with the
-ticker, plus one ticker term that acts as the ticker's intercept.  Because
-every term carries its ticker, one sparse linear regression per target splits
-into independent per-ticker blocks of weights: each ticker gets its own
-model, while MLlib fits all of them in a single distributed pass per
-iteration.  No ticker's articles are gathered into one task, so a ticker
-holding a large share of the news costs nothing extra.
+"""Learning article sentiment from ticker-prefixed titles: one linear model per ticker.
+
+A title is the counts of its word tokens.  Each ticker has a ridge regression of
+the four scores on these counts, and its weights are rows ``(ticker, term)``, so
+models are stored, joined and applied like any other table.
+
+A fit needs only sums of products of terms and scores.  Spark adds these up
+before and after one shuffle, so a ticker with a large share of the news is no
+larger in the end than its vocabulary; one task per ticker then solves its
+equations by conjugate gradients.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TARGETS = ["sentiment_score", "sentiment_positive", "sentiment_negative", "sentiment_neutral"]
 MAX_TOKENS = 128
-#: Slots for each distinct term, so that few terms share one.
-SLOTS_PER_TERM = 8
-REG_PARAM = 0.01
-
-
-def model_terms(text: Column, ticker: Column, max_tokens: int = MAX_TOKENS) -> Column:
-    """The ticker term and the text's first ``max_tokens`` word tokens, each crossed with the ticker."""
-    tokens = F.slice(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != ""), 1, max_tokens)
-    return F.concat(F.array(F.concat(F.lit("#"), ticker)),
-                    F.transform(tokens, lambda t: F.concat(ticker, F.lit("|"), t)))
-
+#: Strength of the ridge penalty: a term seen so often in training keeps half of its effect.
+PENALTY = 1.0
+#: The term of every title; its weight is the ticker's usual tone.
+CONSTANT = ""
+WEIGHTS_SCHEMA = "term string, " + ", ".join(f"{t} double" for t in TARGETS) + ", ticker string"
 
-def hash_size(df: DataFrame) -> int:
-    """The number of hash slots for the terms of ``df``: a power of two that grows with their count."""
-    terms = df.select(F.explode("_terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    return 1 << (SLOTS_PER_TERM * terms).bit_length()
 
+def model_text(ticker: Column, title: Column) -> Column:
+    """What a model reads of a title; a missing title is empty."""
+    return F.concat(ticker, F.lit(" : "), F.coalesce(title, F.lit("")))
 
-def hashed_features(df: DataFrame, dims: int) -> DataFrame:
-    return HashingTF(inputCol="_terms", outputCol="features", numFeatures=dims).transform(df).drop("_terms")
 
-
-def with_terms(df: DataFrame, text: str = "text", ticker: str = "ticker") -> DataFrame:
-    return df.withColumn("_terms", model_terms(F.col(text), F.col(ticker)))
-
-
-def fit_text_models(train: DataFrame, reg_param: float = REG_PARAM, max_iter: int = 100
-                    ) -> dict[str, LinearRegressionModel]:
-    """One sparse ridge regression per target over hashed, ticker-crossed terms."""
-    models = {}
+def title_terms(text: Column, max_tokens: int = MAX_TOKENS) -> Column:
+    """The first ``max_tokens`` word tokens of a text, in lower case, and the constant term."""
+    tokens = F.slice(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != ""), 1, max_tokens)
+    return F.concat(F.array(F.lit(CONSTANT)), tokens)
+
+
+def _products(corpus: DataFrame) -> DataFrame:
+    """Per ticker, sums over its titles of the products of any two columns ``a <= b``: term counts and scores."""
+    terms = title_terms(F.col("text"))
+    counts = F.transform(F.array_distinct(terms), lambda t: F.struct(
+        F.concat(F.lit("t"), t).alias("name"), F.size(F.filter(terms, lambda other: other == t)).cast("double").alias("value")))
+    scores = F.array(*[F.struct(F.lit(f"s{t}").alias("name"), F.col(t).cast("double").alias("value")) for t in TARGETS])
+    columns = corpus.select("ticker", counts.alias("terms"), F.concat(counts, scores).alias("columns"))
+    left = columns.select("ticker", F.explode("terms").alias("a"), "columns")
+    pairs = left.select("ticker", "a", F.explode(F.filter("columns", lambda c: (c["name"] >= F.col("a.name")) | c["name"].startswith("s"))).alias("b"))
+    return pairs.groupBy("ticker", F.col("a.name").alias("a"), F.col("b.name").alias("b")).agg(
+        F.sum(F.col("a.value") * F.col("b.value")).alias("total"))
+
+
+def solve_ridge(products: pd.DataFrame, penalty: float = PENALTY) -> pd.DataFrame:
+    """Weights of each term from the sums of products of one ticker; the constant isn't penalised."""
+    is_score = products["b"].str.startswith("s")
+    pairs, scores = products[~is_score], products[is_score]
+    terms = pd.Index(sorted(set(pairs["a"]) | set(pairs["b"])))
+    i, j, v = terms.get_indexer(pairs["a"]), terms.get_indexer(pairs["b"]), pairs["total"].to_numpy()
+    off = i != j
+    i, j, v = np.concatenate([i, j[off]]), np.concatenate([j, i[off]]), np.concatenate([v, v[off]])
+    ridge = np.where(terms == f"t{CONSTANT}", 0.0, penalty)
+    diagonal = np.bincount(i[i == j], v[i == j], len(terms)) + ridge
+    solved = {"term": terms.str[1:]}
     for target in TARGETS:
-        lr = LinearRegression(featuresCol="features", labelCol=target, predictionCol=f"pred_{target}",
-                              regParam=reg_param, elasticNetParam=0.0, standardization=False, maxIter=max_iter)
-        models[target] = lr.fit(train)
-    return models
-
-
-def predict_scores(models: dict[str, LinearRegressionModel], featurized: DataFrame) -> DataFrame:
-    out = featurized
-    for target, model in models.items():
-        out = model.transform(out)
-    return out
+        rows = scores[scores["b"] == f"s{target}"]
+        right = np.bincount(terms.get_indexer(rows["a"]), rows["total"].to_numpy(), len(terms))
+        weights = np.zeros(len(terms))
+        left_over = right.copy()
+        step = ahead = left_over / diagonal
+        size = left_over @ ahead
+        enough = 1e-20 * size
+        for _ in range(10 * len(terms)):
+            if size <= enough:
+                break
+            moved = np.bincount(i, v * step[j], len(terms)) + ridge * step
+            share = size / (step @ moved)
+            weights, left_over = weights + share * step, left_over - share * moved
+            ahead = left_over / diagonal
+            size, before = left_over @ ahead, size
+            step = ahead + size / before * step
+        solved[target] = weights
+    return pd.DataFrame(solved)
+
+
+def fit_text_models(train: DataFrame, penalty: float = PENALTY) -> DataFrame:
+    """The weights of one model per ticker, learnt from ``ticker, text`` and the four scores."""
+
+    def fit(products: pd.DataFrame) -> pd.DataFrame:
+        return solve_ridge(products, penalty).assign(ticker=products["ticker"].iloc[0])
+
+    return _products(train).groupBy("ticker").applyInPandas(fit, WEIGHTS_SCHEMA)
+
+
+def predict_scores(weights: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``pred_*`` for each score to rows with ``ticker`` and ``text``; null where the ticker has no model.
+
+    Each distinct text is scored once, its weights added in order of their
+    terms, so equal texts get equal scores whatever else is scored.
+    """
+    distinct = texts.select("ticker", "text").where(F.col("text").isNotNull()).distinct()
+    terms = distinct.withColumn("term", F.explode(title_terms(F.col("text"))))
+    found = terms.join(weights.select("ticker", "term", F.struct("term", *TARGETS).alias("weight")), ["ticker", "term"])
+    gathered = found.groupBy("ticker", "text").agg(F.sort_array(F.collect_list("weight")).alias("weights"))
+
+    def added_up(target: str) -> Column:
+        return F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight[target])
+
+    known = F.col("weights")[0]["term"] == CONSTANT
+    scored = gathered.where(known).select("ticker", "text", *[added_up(t).alias(f"pred_{t}") for t in TARGETS])
+    return texts.join(scored, ["ticker", "text"], "left")
+
+
+def held_out_errors(rows: DataFrame, is_held_out: Column) -> DataFrame:
+    """Per ticker and target: rows learnt from and held out, and the errors of ``pred_*`` and of the mean learnt value over the latter."""
+    means = rows.where(~is_held_out).groupBy("ticker").agg(F.count("*").alias("n_train"), *[F.avg(t).alias(f"mean_{t}") for t in TARGETS])
+    tested = rows.where(is_held_out).join(means, "ticker", "left")
+
+    def errors(guess: str, target: str) -> list[Column]:
+        error = F.col(f"{guess}_{target}") - F.col(target)
+        name = "model" if guess == "pred" else guess
+        return [F.avg(error * error).alias(f"{name}_mse"), F.avg(F.abs(error)).alias(f"{name}_mae")]
+
+    summed = tested.groupBy("ticker").agg(F.count("*").alias("n_val"), *[
+        F.struct(*errors("pred", t), *errors("mean", t)).alias(t) for t in TARGETS])
+    both = means.select("ticker", "n_train").join(summed, "ticker", "full").select(
+        "ticker", *[F.coalesce(n, F.lit(0).cast("bigint")).alias(n) for n in ("n_train", "n_val")],
+        F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("error")) for t in TARGETS])).alias("e"))
+    return both.select("ticker", "e.target", "n_train", "n_val", "e.error.*")

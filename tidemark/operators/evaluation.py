@@ -37,6 +37,12 @@ def realized_returns(bars: DataFrame, horizons: Mapping[str, int] = HORIZONS) ->
         "ticker", "date", "close", "x.horizon", "x.realized")
 
 
+def predicted_class() -> Column:
+    """1 for a forecast rise, else 0; by probability where there is one, else by the predicted return."""
+    return (F.when(F.col("prob_up").isNotNull(), F.when(F.col("prob_up") > 0.5, 1).otherwise(0))
+            .when(F.col("predicted_return").isNotNull(), F.when(F.col("predicted_return") > 0, 1).otherwise(0)))
+
+
 def scored_forecasts(forecasts: DataFrame, bars: DataFrame, horizons: Mapping[str, int] = HORIZONS) -> DataFrame:
     """Latest forecasts joined to their realised return, with ``actual`` and ``pred`` classes.
 
@@ -45,11 +51,9 @@ def scored_forecasts(forecasts: DataFrame, bars: DataFrame, horizons: Mapping[st
     """
     f = latest_forecasts(forecasts)
     joined = f.join(realized_returns(bars, horizons), ["ticker", "date", "horizon"])
-    pred = (F.when(F.col("prob_up").isNotNull(), F.when(F.col("prob_up") > 0.5, 1).otherwise(0))
-            .when(F.col("predicted_return").isNotNull(), F.when(F.col("predicted_return") > 0, 1).otherwise(0)))
     return (joined.where(F.col("realized").isNotNull())
             .withColumn("actual", F.when(F.col("realized") > 0, 1).otherwise(0))
-            .withColumn("pred", pred)
+            .withColumn("pred", predicted_class())
             .where(F.col("pred").isNotNull()))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import evaluation as ev
 from tidemark.operators.labels import multi_horizon_targets
+from tidemark.operators.portfolio import daily_portfolio, next_bar_returns, portfolio_summary
 from tidemark.plans.ingest_jobs import CLEAN_BARS_CTE, clean_bars
 from tidemark.plans.sqltext import growth, over, with_ctes
 from tidemark.session import work_path
@@ -64,6 +65,16 @@ def backtest_equity_curve_job(spark: SparkSession, root: str) -> DataFrame:
     return ev.backtest_long_cash(five_day, capital=10_000.0)[1]
 
 
+def portfolio_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Return and risk of one portfolio per model that follows its five-day forecasts; the daily values are written too."""
+    bars = clean_bars(spark, root)
+    five_day = ev.latest_forecasts(read_table(spark, root, "forecasts")).where("horizon = '5d'").withColumn("pred", ev.predicted_class())
+    held = five_day.join(next_bar_returns(bars), ["ticker", "date"]).where("pred IS NOT NULL AND next_return IS NOT NULL")
+    path = work_path(spark, "portfolio-values")
+    daily_portfolio(held).write.parquet(path)
+    return portfolio_summary(spark.read.parquet(path))
+
+
 def naive_baselines_job(spark: SparkSession, root: str) -> DataFrame:
     rows = multi_horizon_targets(clean_bars(spark, root).select("ticker", "date", "close"))
     return ev.naive_baselines(rows)

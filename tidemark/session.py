@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -70,3 +71,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared work folder for one output."""
     return f"{checkpoint_root(spark)}/tidemark-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, name: str, root: str) -> str:
+    """The folder of what jobs over the tables in ``root`` keep for later runs, under the shared folder.
+
+    Unlike the session's own checkpoint folder it stays the same from one
+    session to the next.
+    """
+    shared = spark.conf.get(CHECKPOINT_KEY, None) or checkpoint_root(spark)
+    tables = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared.rstrip('/')}/tidemark-kept/{tables}/{name}"
