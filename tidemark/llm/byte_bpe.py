@@ -112,20 +112,23 @@ class ByteBpe:
         return merge_pairs([self.byte_ids[b] for b in data], merges) if known is None else [known]
 
     def piece_lookup(self) -> Memo:
-        """Ids of pre-tokens as bytes of 32-bit numbers; those met before are remembered, one memory for each worker."""
+        """Ids of pre-tokens as bytes of 32-bit numbers; those met before in a task are remembered."""
         if self.digest not in _LOOKUPS:
             _LOOKUPS.clear()
             merges = self.merges()
-            _LOOKUPS[self.digest] = Memo(lambda piece: array("i", self.piece_ids(piece, merges)).tobytes())
+            _LOOKUPS[self.digest] = Memo(lambda piece: array("i", self.piece_ids(piece, merges)).tobytes(), most_bytes=1 << 26)
         return _LOOKUPS[self.digest]
 
     def text_ids(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """The ids of each text, batch by batch."""
         pieces, ids_of = regex.compile(PATTERN), self.piece_lookup()
-        for batch in small_batches(batches):
-            ids = [b"".join(map(ids_of.__getitem__, pieces.findall(text))) for text in texts(batch)]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        try:
+            for batch in small_batches(batches):
+                ids = [b"".join(map(ids_of.__getitem__, pieces.findall(text))) for text in texts(batch)]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        finally:
+            ids_of.forget()
 
     def id_bytes(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """The bytes of each row of ids, batch by batch."""

@@ -25,10 +25,16 @@ def small_batches(batches: Iterable[pa.Array], rows: int = 256) -> Iterator[pa.A
 
 
 def over_batches(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> Callable:
-    """``function`` with the type hints by which Spark knows that it takes and gives batches."""
+    """``function`` with the type hints by which Spark knows that it takes and gives batches.
+
+    When a task ends, its worker process gives back the memory of its batches.
+    """
 
     def batchwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(batches)
+        try:
+            yield from function(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
 
     return batchwise
 

@@ -124,7 +124,7 @@ def document_licenses_job(spark: SparkSession, folder: str) -> DataFrame:
         return F.coalesce(F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda n: n["label"]))), ","), F.lit(""))
 
     return found.select(
-        "doc_id", "n_words", F.coalesce(F.size(reported), F.lit(0)).cast("long").alias("n_base"),
+        "doc_id", "n_words", F.when(F.col("notices").isNotNull(), F.size(reported)).otherwise(0).cast("long").alias("n_base"),
         F.array_min(F.transform(reported, lambda n: n["place"])).alias("first_word"),
         F.array_max(F.transform(reported, lambda n: n["place"])).alias("last_word"),
         labels(reported).alias("base_labels"), labels(F.col("notices")).alias("labels"),

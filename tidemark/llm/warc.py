@@ -10,7 +10,8 @@ refer to it.
 Archives are read as whole files, one a task at least, and written by Spark's
 text writer, so any storage that Spark reaches will do; keep a file's size
 within a task's memory.  Defined results: lines that are no header are skipped;
-an empty payload is a payload like any other; an archive without records gives
+an empty payload is a payload like any other; a capture that occurs more than once
+keeps its record, with the same identifier, each time; an archive without records gives
 no rows.
 """
 
