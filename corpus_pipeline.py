@@ -7,6 +7,9 @@ before it kept, and returns a DataFrame.  All but the last return the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,22 @@ from tidemark.session import work_path
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+#: Documents that Spark hands to Python at once; some are long, and several batches are in memory at a time.
+BATCH_DOCUMENTS = 1000
+
+
+def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage with a smaller limit on the documents that wait in memory between Spark and Python."""
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
+
+@in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; all of them if the labels don't show it both good and bad texts."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -29,6 +48,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(model.score(F.col("text")) >= GOOD_SCORE)
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; all of them if none names its language."""
     model = fit_language(docs)
@@ -39,16 +59,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return told.where((F.col("guess.lang") != UNKNOWN) & (F.col("guess.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
 
+@in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies the document with the smallest id; ids may be null or repeated."""
     return without_near_duplicates(docs)
 
 
+@in_small_batches
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
     return docs.where(F.size(all_leaks(F.col("text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))) == 0)
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token counts and digests of the remaining documents."""
     return encoded_digests(docs)
