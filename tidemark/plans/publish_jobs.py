@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark.operators.sentiment import sentiment_features
+from tidemark.operators.sentiment import daily_news_sentiment, sentiment_features
 from tidemark.plans.indicator_jobs import technical_indicators
 from tidemark.plans.ingest_jobs import CLEAN_BARS_CTE, clean_bars, clean_sentiment
-from tidemark.plans.modeling import build_modeling_table, daily_sentiment_rows
+from tidemark.plans.modeling import build_modeling_table, daily_sentiment_rows, modeling_table
 from tidemark.plans.sqltext import with_ctes
 from tidemark.session import work_path
+from tidemark.sources.csv_files import read_csv, write_csv
 from tidemark.sources.tables import read_table
 
 LISTING_COLUMNS = ["ticker", "rows", "first_date", "last_date", "columns"]
@@ -39,6 +40,39 @@ def write_stage_tables(bars: DataFrame, sentiment: DataFrame | None, out: str) -
     return processed
 
 
+def stage_csv_tables(spark: SparkSession, root: str) -> dict[tuple[str, str], DataFrame]:
+    """The tables exported for other tools, by stage and name."""
+    bars, articles = clean_bars(spark, root), read_table(spark, root, "news_articles")
+    return {
+        ("raw", "prices"): bars,
+        ("raw", "articles"): articles,
+        ("interim", "prices_with_technicals"): technical_indicators(bars),
+        ("interim", "sentiment_with_features"): sentiment_features(daily_news_sentiment(articles)),
+        ("processed", "modeling_dataset"): modeling_table(spark, root),
+    }
+
+
+def export_stage_csv(tables: dict[tuple[str, str], DataFrame], out: str) -> DataFrame:
+    """Write each table as CSV files under ``out`` and count rows and columns as read back.
+
+    ``out`` is a new folder for each export, so readers of an earlier one are
+    not disturbed.
+    """
+    counts = None
+    for (stage, name), table in tables.items():
+        path = f"{out}/{stage}/{name}"
+        write_csv(table, path)
+        back = read_csv(table.sparkSession, path, table.schema)
+        count = back.agg(F.count("*").alias("rows")).select(
+            F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), "rows", F.lit(len(back.columns)).alias("columns"))
+        counts = count if counts is None else counts.unionByName(count)
+    return counts
+
+
+def export_stage_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    return export_stage_csv(stage_csv_tables(spark, root), work_path(spark, "stage-csv"))
+
+
 def read_processed(spark: SparkSession, processed: str) -> DataFrame:
     """The published table.  Tickers stay text, also if all of them look like numbers."""
     found = spark.read.parquet(processed).schema
