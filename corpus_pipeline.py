@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.byte_bpe import encoded_digests
-from tidemark.llm.decontaminate import all_leaks
+from tidemark.llm.decontaminate import without_leaks
 from tidemark.llm.language import UNKNOWN, fit_language
 from tidemark.llm.quality import GOOD_SCORE, fit_quality
 from tidemark.llm.simhash import without_near_duplicates
@@ -68,7 +68,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 @in_small_batches
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
-    return docs.where(F.size(all_leaks(F.col("text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))) == 0)
+    return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 @in_small_batches

@@ -128,11 +128,37 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     edited = [" ".join("new" if rnd.random() < 0.1 else w for w in text.split()) for _, text in items]
     texts = [None, "", *(f"{prose(i, 50)} {text} {prose(i + 999, 50)}" for i, text in enumerate(edited)), *(prose(i, 200) for i in range(500, 540))]
     benchmark = spark.createDataFrame([*items, (99, None), (98, "")], "item_id bigint, text string")
-    rows = documents(spark, texts).select("doc_id", decontaminate.all_leaks(F.col("text"), benchmark).alias("leaks")).collect()
-    found = {(r["doc_id"], leak["item_id"]) for r in rows for leak in r["leaks"]}
+    docs = documents(spark, texts)
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()}
     assert found <= {(i + 2, i) for i in range(40)} and len(found) >= 38
-    empty = documents(spark, ["x"]).select(decontaminate.all_leaks(F.col("text"), benchmark.limit(0)).alias("leaks")).first()
-    assert empty["leaks"] == []
+    kept = decontaminate.without_leaks(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == set(range(len(texts))) - {doc for doc, _ in found}
+    assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_benchmarks_of_several_blocks_are_searched_whole(spark, monkeypatch):
+    items = [(i, prose(100 + i, 20)) for i in range(5)]
+    docs = documents(spark, [text for _, text in items] + ["clean"])
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 250)
+    assert len(list(decontaminate.item_blocks(benchmark))) > 2
+    assert sorted(map(tuple, decontaminate.find_leaks(docs, benchmark).collect())) == [(i, i, 0) for i in range(5)]
+    assert [r["doc_id"] for r in decontaminate.without_leaks(docs, benchmark).collect()] == [5]
+
+
+def test_leaks_with_evenly_spread_edits_equal_a_brute_force_search():
+    rnd = random.Random(6)
+    items = [prose(i, 30) for i in range(60)]
+    finder = decontaminate.LeakFinder(tuple(enumerate(items)), decontaminate.MAX_EDITS)
+    for every in (5, 6, 8):
+        edited = ["".join(rnd.choice(["", "x", c + "x"]) if i % every == every - 1 else c for i, c in enumerate(t)) for t in items]
+        texts = [f"{prose(i + 500, 20)} {t} {prose(i + 700, 20)}" for i, t in enumerate(edited)]
+        plain = [" ".join(t.split()) for t in texts]
+        want = {(d, i) for d, text in enumerate(plain) for i, item in enumerate(items)
+                if decontaminate.edit_distance_within(item, text) <= len(item) * decontaminate.MAX_EDITS}
+        found = {(d, i) for d, leaks in enumerate(finder.find(texts)) for i, _ in leaks}
+        assert found <= want and len(found) >= 0.9 * len(want) and len(want) > 50
 
 
 def test_leaks_with_a_fifth_of_their_characters_edited_are_found():
