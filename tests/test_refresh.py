@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import tempfile
 
 import pytest
 
 from tests.frames import differences
+from tidemark.operators import refresh
 from tidemark.plans import ingest_jobs
 from tidemark.plans.refresh_jobs import refresh_append, refresh_recompute
-from tidemark.sources.prices import read_bar_table
+from tidemark.sources.prices import read_bar_table, write_bar_table
 
 
 @pytest.mark.parametrize("cutoff", ["2024-08-01 00:00:00", "2024-11-15 12:00:00", "2030-01-01 00:00:00"])
@@ -59,3 +62,25 @@ def test_no_new_rows_leaves_the_stored_table(spark, data_dir):
     assert result.bars.count() == stored.count()
     assert result.bars.exceptAll(stored).count() == 0
     assert spark.read.parquet(result.changed_path).count() == 0
+
+
+def bars(spark, rows):
+    return spark.createDataFrame([(dt.date(2024, 1, day), t, 1.0, 1.0, 1.0, close, 5, dt.datetime(2024, 2, 1)) for t, day, close in rows],
+                                 "date date, ticker string, open double, high double, low double, close double, volume bigint, loaded_at timestamp")
+
+
+def test_refreshes_write_changed_tickers_only(spark, monkeypatch):
+    """Made-up bars of three tickers; each refresh brings a new bar of one."""
+    monkeypatch.setattr(refresh, "MOST_FOLDERS", 3)
+    out = tempfile.mkdtemp(prefix="refresh-")
+    want = {("A", 1): 1.0, ("B", 1): 2.0, ("007", 1): 3.0}
+    write_bar_table(bars(spark, [(*key, close) for key, close in want.items()]), f"{out}/stored")
+    path, again = f"{out}/stored", False
+    for ticker, day, close, written in (("A", 2, 4.0, {"A"}), ("007", 1, 5.0, {"007"}), ("NEW", 1, 6.0, {"A", "B", "007", "NEW"}),
+                                        ("B", 3, 7.0, {"B"})):
+        result = refresh.refresh_bar_table(spark, path, bars(spark, [(ticker, day, close)]), f"{out}/bars", "new_wins", refreshed_before=again)
+        want[ticker, day] = close
+        assert {(r["ticker"], r["date"].day): r["close"] for r in result.bars.collect()} == want
+        assert result.bars.count() == len(want)
+        assert {name.partition("=")[2] for name in os.listdir(result.bars_path) if name.startswith("ticker=")} == written
+        path, again = result.folders_path, True

@@ -10,8 +10,13 @@ seen.
 Both are a few joins on ``ticker`` and ``(ticker, date)``.  The new rows are
 usually a small slice of the table; adaptive execution broadcasts them at run
 time when their measured size allows and otherwise shuffles both sides on the
-join key, so no side is broadcast on a guess.  A refresh never overwrites the
-table it read: each run writes a new version folder.
+join key, so no side is broadcast on a guess.
+
+A refresh never overwrites the table it read: each run writes a new version
+folder, with the bars of the tickers that took new ones and a small table that
+names the folder of every ticker's current bars.  Unchanged tickers stay where
+they are.  Once the bars are spread over ``MOST_FOLDERS`` folders, the next refresh
+writes them all anew.
 """
 
 from __future__ import annotations
@@ -20,14 +25,17 @@ import datetime as dt
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.prices import BAR_COLUMNS, latest_load_per_key, read_bar_table, valid_price_rows, \
+from tidemark.sources.prices import BAR_COLUMNS, BAR_SCHEMA, latest_load_per_key, read_bar_table, valid_price_rows, \
     write_bar_table
 
 POLICIES = ("stored_wins", "new_wins")
+#: Folders over which the current bars may be spread before a refresh brings them together.
+MOST_FOLDERS = 20
 
 
 def cutoff_literal(cutoff: str | dt.datetime) -> Column:
@@ -68,20 +76,10 @@ def bars_after_stored(stored: DataFrame, new_raw: DataFrame) -> DataFrame:
             .select(*BAR_COLUMNS))
 
 
-def merge_stored_wins(stored: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Stored bars plus new bars dated after their ticker's greatest stored date.
-
-    New bars on or before the stored maximum are ignored, so a stored row
-    always wins and stored history never changes.
-    """
-    return stored.select(*BAR_COLUMNS).unionByName(bars_after_stored(stored, new_raw))
-
-
-def merge_new_wins(stored: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Every new bar, plus the stored bars whose key has no new bar."""
-    fresh = new_bars(new_raw).select(*BAR_COLUMNS)
-    kept = stored.select(*BAR_COLUMNS).join(fresh.select("ticker", "date"), ["ticker", "date"], "left_anti")
-    return kept.select(*BAR_COLUMNS).unionByName(fresh)
+def with_bars(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The fresh bars, plus the stored bars whose key has no fresh bar."""
+    kept = stored.join(fresh.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    return kept.select(*BAR_COLUMNS).unionByName(fresh.select(*BAR_COLUMNS))
 
 
 def applied_bars(stored: DataFrame, new_raw: DataFrame, policy: str) -> DataFrame:
@@ -101,38 +99,66 @@ def new_version_path(base: str) -> str:
     return f"{base.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def read_current_bars(spark: SparkSession, folders_path: str) -> DataFrame:
+    """The bars of a version, each ticker from the folder that the table at ``folders_path`` names for it."""
+    held = spark.read.parquet(folders_path)
+    parts = [only_tickers(read_bar_table(spark, folder), held.where(F.col("folder") == folder))
+             for folder in folder_names(held)]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], BAR_SCHEMA)).select(*BAR_COLUMNS)
+
+
+def folder_names(held: DataFrame) -> list[str]:
+    """The folders in use, at most ``MOST_FOLDERS`` and one."""
+    return sorted(row["folder"] for row in held.select("folder").distinct().collect())
+
+
 @dataclass
 class Refreshed:
-    """Where a refresh wrote its outputs, and the refreshed bar table read back."""
+    """Where a refresh wrote its outputs, and the refreshed bar table read back.
+
+    ``bars_path`` holds the bars of changed tickers only; ``folders_path`` names
+    the folder of every ticker's bars and is what the next refresh starts from.
+    """
 
     bars_path: str
+    folders_path: str
     features_path: str
     changed_path: str
     bars: DataFrame
 
 
 def refresh_bar_table(spark: SparkSession, stored_path: str, new_raw: DataFrame, out_base: str,
-                      policy: str = "stored_wins", rebuild=None) -> Refreshed:
-    """Merge ``new_raw`` into the bar table at ``stored_path`` and write a new version.
+                      policy: str = "stored_wins", rebuild=None, refreshed_before: bool = False) -> Refreshed:
+    """Merge ``new_raw`` into a stored bar table and write a new version.
 
-    ``rebuild`` maps the merged bars of the changed tickers to their derived
-    table (indicators, features); it is written beside the new bars.  The
-    stored version is only read.
+    ``stored_path`` is a bar table or, with ``refreshed_before``, the
+    ``folders_path`` of an earlier refresh.  ``rebuild`` maps the merged bars of
+    the changed tickers to their derived table (indicators, features); it is
+    written beside the new bars.  The stored version is only read.
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}, not {policy!r}")
-    stored = read_bar_table(spark, stored_path)
-    merge = merge_stored_wins if policy == "stored_wins" else merge_new_wins
-    merged = merge(stored, new_raw)
+    if refreshed_before:
+        stored, held = read_current_bars(spark, stored_path), spark.read.parquet(stored_path)
+    else:
+        stored = read_bar_table(spark, stored_path)
+        held = stored.select("ticker").distinct().withColumn("folder", F.lit(stored_path))
     version = new_version_path(out_base)
-    if version.rstrip("/") == stored_path.rstrip("/"):
-        raise ValueError("a refresh must not overwrite the table it reads")
     bars_path, features_path, changed_path = f"{version}/bars", f"{version}/features", f"{version}/changed"
-    write_bar_table(merged, bars_path)
-    bars = read_bar_table(spark, bars_path)
+    fresh_path, folders_path = f"{version}/fresh", f"{version}/folders"
+    applied_bars(stored, new_raw, policy).write.parquet(fresh_path)
+    fresh = spark.read.parquet(fresh_path)
     # The tickers that took new bars: the only ones whose derived rows can change.
-    applied_bars(stored, new_raw, policy).select("ticker").distinct().write.mode("overwrite").parquet(changed_path)
+    fresh.select("ticker").distinct().write.parquet(changed_path)
     changed = spark.read.parquet(changed_path)
+    written = changed
+    if refreshed_before and len(folder_names(held)) >= MOST_FOLDERS:
+        written = changed.union(held.select("ticker")).distinct()
+    write_bar_table(with_bars(only_tickers(stored, written), fresh), bars_path)
+    (held.join(written, "ticker", "left_anti").select("ticker", "folder")
+     .union(written.select("ticker", F.lit(bars_path))).write.parquet(folders_path))
     if rebuild is not None:
-        rebuild(only_tickers(bars, changed)).write.mode("overwrite").partitionBy("ticker").parquet(features_path)
-    return Refreshed(bars_path=bars_path, features_path=features_path, changed_path=changed_path, bars=bars)
+        new = only_tickers(read_bar_table(spark, bars_path), changed)
+        rebuild(new).write.mode("overwrite").partitionBy("ticker").parquet(features_path)
+    return Refreshed(bars_path=bars_path, folders_path=folders_path, features_path=features_path,
+                     changed_path=changed_path, bars=read_current_bars(spark, folders_path))
