@@ -256,3 +256,15 @@ def test_log_of_zero_is_null(spark):
     assert _col(out, "r") == [None, None, None]
     assert math.isclose(_col(_series(spark, [1.0, math.e]).select("ticker", "date", log_return_column()
                                                                      .alias("r")), "r")[1], 1.0)
+
+
+def test_time_split_moves_no_rows(spark):
+    """Rows are compared with the row at the cut; rows with equal keys on both sides of it are still counted exactly."""
+    rows = [(t, DAY0 + dt.timedelta(days=i)) for i in range(5) for t in (None, "A", "B")]
+    df = spark.createDataFrame(rows, "ticker string, date date")
+    split = time_split(df, ratio=0.5)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    order = sorted(split.collect(), key=lambda r: (r["date"], r["ticker"] or ""))
+    assert [r["split"] for r in order] == ["train"] * 7 + ["test"] * 8
+    same = spark.createDataFrame([("A", DAY0)] * 10, "ticker string, date date")
+    assert sorted(r["split"] for r in time_split(same, ratio=0.8).collect()) == ["test"] * 2 + ["train"] * 8
