@@ -128,3 +128,23 @@ def test_sequence_models_report_failed_tickers_and_go_on(spark):
     for h in ("5d", "1m"):
         r = by[("LONG", h)]
         assert r.status == "ok" and r.n > 0 and r.rmse >= r.mae >= 0 and 0 <= r.direction_accuracy <= 1
+
+
+def test_all_horizons_are_fitted_from_one_pass(spark):
+    panel, cols = _panel(spark)
+    both = panel.withColumn("other", 1 - F.col("target")).withColumn("seen", F.when(F.col("date") < "2020-06-01", 1))
+    models = train_per_ticker(stack_horizons(both, cols, {"5d": "target", "1m": "other"}, {"1m": "seen"}), cols)
+    assert models._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    n = {(r.ticker, r.horizon): r.n_train + r.n_test for r in models.collect()}
+    assert n == {("AAA", "5d"): 300, ("BBB", "5d"): 300, ("CCC", "5d"): 1, ("AAA", "1m"): 152, ("BBB", "1m"): 152, ("CCC", "1m"): 1}
+
+
+def test_folds_cut_each_class_into_blocks_without_moving_rows(spark):
+    from tidemark.plans.model_jobs import stratified_folds
+
+    rows = [("AB"[i % 2], dt.date(2020, 1, 1) + dt.timedelta(days=i // 2), float(i % 3 == 0)) for i in range(33)]
+    folds = stratified_folds(spark.createDataFrame(rows, "ticker string, date date, label double"), 5)
+    assert "Exchange" not in folds._jdf.queryExecution().executedPlan().toString()
+    for label, n in ((0.0, 22), (1.0, 11)):
+        found = [r.fold for r in folds.where(F.col("label") == label).orderBy("date", "ticker").collect()]
+        assert found == [i * 5 // n for i in range(n)]
