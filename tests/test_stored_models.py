@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.models import text
 from tidemark.models.sequences import predict_latest_windows, train_sequence_models
 from tidemark.models.store import newest_version, save_version
 from tidemark.models.text import CONSTANT, TARGETS, fit_text_models, predict_scores
@@ -113,3 +116,19 @@ def test_new_articles_are_scored_by_stored_models_and_rolled_up(spark):
 def test_text_models_beat_the_mean_on_held_out_titles(spark, data_dir):
     rows = text_model_vs_mean(spark.read.parquet(f"{data_dir}/sf0.001/labelled_titles.parquet")).where("target = 'sentiment_score'").collect()
     assert rows and sum(r["n_val"] * r["model_mse"] for r in rows) <= 0.5 * sum(r["n_val"] * r["mean_mse"] for r in rows)
+
+
+def test_a_task_adds_up_the_products_of_its_titles(monkeypatch):
+    monkeypatch.setattr(text, "BATCH_PAIRS", 4)
+    titles = [("AAA" if i < 150 else "BBB", f" w{i % 5} w{i % 3} w{i % 3}", float(i % 4)) for i in range(200)]
+    tickers, terms, scores = (list(column) for column in zip(*titles))
+    batch = pa.record_batch({"ticker": tickers, "terms": terms, **{t: scores for t in TARGETS}})
+    expected = Counter()
+    for ticker, title, score in titles:
+        counts = Counter(title.split(" "))
+        for a in counts:
+            expected.update({(ticker, f"t{a}", f"s{target}"): counts[a] * score for target in TARGETS})
+            expected.update({(ticker, f"t{a}", f"t{b}"): counts[a] * counts[b] for b in counts if a <= b})
+    found = [row for part in text._partial_products(batch.slice(i, 40) for i in range(0, 200, 40)) for row in part.to_pylist()]
+    assert len(found) == len(expected)  # once for each pair, however many titles have it
+    assert {(r["ticker"], r["a"], r["b"]): r["total"] for r in found} == expected

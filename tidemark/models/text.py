@@ -4,16 +4,20 @@ A title is the counts of its word tokens.  Each ticker has a ridge regression of
 the four scores on these counts, and its weights are rows ``(ticker, term)``, so
 models are stored, joined and applied like any other table.
 
-A fit needs only sums of products of terms and scores.  Spark adds these up
-before and after one shuffle, so a ticker with a large share of the news is no
-larger in the end than its vocabulary; one task per ticker then solves its
-equations by conjugate gradients.
+A fit needs only sums of products of terms and scores.  Titles are brought
+together by ticker, in several tasks for a ticker with a large share of the news,
+and each task adds up its titles, so what is left is no larger than the
+vocabulary; one task per ticker then solves its equations by conjugate gradients.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,9 @@ MAX_TOKENS = 128
 PENALTY = 1.0
 #: The term of every title; its weight is the ticker's usual tone.
 CONSTANT = ""
+#: Pairs of terms that are formed at once, and sums that wait to be added to those of the same ticker.
+BATCH_PAIRS = 1 << 20
+PRODUCTS_SCHEMA = "ticker string, a string, b string, total double"
 WEIGHTS_SCHEMA = "term string, " + ", ".join(f"{t} double" for t in TARGETS) + ", ticker string"
 
 
@@ -37,17 +44,77 @@ def title_terms(text: Column, max_tokens: int = MAX_TOKENS) -> Column:
     return F.concat(F.array(F.lit(CONSTANT)), tokens)
 
 
+def _term_codes(joined: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """For each term of texts joined by spaces the number of its text, and the terms themselves."""
+    lists = pc.split_pattern(joined, " ")
+    return np.repeat(np.arange(len(joined)), pc.list_value_length(lists).to_numpy(zero_copy_only=False)), pc.list_flatten(lists)
+
+
+def _products_of(titles: pa.RecordBatch) -> Iterator[pa.Table]:
+    """The sums of products over a batch of titles; a pair of terms may come in several tables."""
+    title, terms = _term_codes(titles["terms"])
+    terms = terms.dictionary_encode()
+    order = pc.sort_indices(terms.dictionary)
+    names, size = terms.dictionary.take(order), len(order)
+    rank = np.empty(size, np.int64)
+    rank[order.to_numpy()] = np.arange(size)
+    # Each term of a title once, with its count there.
+    entries, counts = np.unique(title * size + rank[terms.indices.to_numpy()], return_counts=True)
+    title, term = entries // size, entries % size
+    tickers = titles["ticker"].dictionary_encode()
+    owner = tickers.indices.to_numpy()[title].astype(np.int64) * size + term
+
+    def table(keys: np.ndarray, b: pa.Array, totals: np.ndarray) -> pa.Table:
+        return pa.table({"ticker": tickers.dictionary.take(pa.array(keys // size)), "a": pc.binary_join_element_wise("t", names.take(pa.array(keys % size)), ""),
+                         "b": b, "total": totals})
+
+    owners, place = np.unique(owner, return_inverse=True)
+    for target in TARGETS:
+        scores = titles[target].fill_null(0).to_numpy()[title]
+        yield table(owners, pa.array([f"s{target}"] * len(owners), pa.string()), np.bincount(place, counts * scores, len(owners)))
+    partners = np.searchsorted(title, title, side="right") - np.arange(len(title))
+    cuts = np.flatnonzero(np.diff(np.cumsum(partners) // BATCH_PAIRS)) + 1
+    for first in np.split(np.arange(len(title)), cuts):
+        n = partners[first]
+        left = np.repeat(first, n)
+        right = left + np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n)
+        totals = pd.Series((counts[left] * counts[right]).astype(float)).groupby(owner[left] * size + term[right], sort=False).sum()
+        keys = totals.index.to_numpy()
+        yield table(keys // size, pc.binary_join_element_wise("t", names.take(pa.array(keys % size)), ""), totals.to_numpy())
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    keys = ["ticker", "a", "b"]
+    summed = pa.concat_tables(tables).group_by(keys).aggregate([("total", "sum")])
+    return summed.select([*keys, "total_sum"]).rename_columns([*keys, "total"])
+
+
+def _partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums over all titles of a task, which come ordered by ticker."""
+    waiting, rows, enough = [], 0, BATCH_PAIRS
+    for batch in batches:
+        for found in _products_of(batch) if batch.num_rows else ():
+            waiting.append(found)
+            rows += found.num_rows
+        if rows > enough:
+            summed = _added_up(waiting)
+            unfinished = pc.equal(summed["ticker"], batch["ticker"][-1])
+            yield from summed.filter(pc.invert(unfinished)).to_batches()
+            waiting = [summed.filter(unfinished)]
+            rows = waiting[0].num_rows
+            enough = max(BATCH_PAIRS, 2 * rows)
+    if waiting:
+        yield from _added_up(waiting).to_batches()
+
+
 def _products(corpus: DataFrame) -> DataFrame:
-    """Per ticker, sums over its titles of the products of any two columns ``a <= b``: term counts and scores."""
-    terms = title_terms(F.col("text"))
-    counts = F.transform(F.array_distinct(terms), lambda t: F.struct(
-        F.concat(F.lit("t"), t).alias("name"), F.size(F.filter(terms, lambda other: other == t)).cast("double").alias("value")))
-    scores = F.array(*[F.struct(F.lit(f"s{t}").alias("name"), F.col(t).cast("double").alias("value")) for t in TARGETS])
-    columns = corpus.select("ticker", counts.alias("terms"), F.concat(counts, scores).alias("columns"))
-    left = columns.select("ticker", F.explode("terms").alias("a"), "columns")
-    pairs = left.select("ticker", "a", F.explode(F.filter("columns", lambda c: (c["name"] >= F.col("a.name")) | c["name"].startswith("s"))).alias("b"))
-    return pairs.groupBy("ticker", F.col("a.name").alias("a"), F.col("b.name").alias("b")).agg(
-        F.sum(F.col("a.value") * F.col("b.value")).alias("total"))
+    """Per ticker, sums over its titles of the products of any two columns: term counts and scores.
+
+    A pair comes once from each task that has titles of the ticker.
+    """
+    titles = corpus.where("ticker IS NOT NULL AND text IS NOT NULL").select(
+        "ticker", F.array_join(title_terms(F.col("text")), " ").alias("terms"), *[F.col(t).cast("double").alias(t) for t in TARGETS])
+    return titles.hint("rebalance", "ticker").sortWithinPartitions("ticker").mapInArrow(_partial_products, PRODUCTS_SCHEMA)
 
 
 def solve_ridge(products: pd.DataFrame, penalty: float = PENALTY) -> pd.DataFrame:
