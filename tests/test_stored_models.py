@@ -132,3 +132,14 @@ def test_a_task_adds_up_the_products_of_its_titles(monkeypatch):
     found = [row for part in text._partial_products(batch.slice(i, 40) for i in range(0, 200, 40)) for row in part.to_pylist()]
     assert len(found) == len(expected)  # once for each pair, however many titles have it
     assert {(r["ticker"], r["a"], r["b"]): r["total"] for r in found} == expected
+
+
+def test_scores_do_not_depend_on_how_many_tasks_share_a_ticker(spark, monkeypatch):
+    weights = fit_text_models(labelled_titles(spark, TITLES)).persist()
+    texts = labelled_titles(spark, TITLES + [("ZZZ", "rally", 0.0)]).select("ticker", "text")
+    whole = predict_scores(weights, texts).orderBy("ticker", "text").collect()
+    monkeypatch.setattr(text, "TASK_TEXTS", 2)
+    split = predict_scores(weights, texts)
+    assert split.orderBy("ticker", "text").collect() == whole
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "explode(concat" not in plan  # texts are not copied for each of their terms

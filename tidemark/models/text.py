@@ -29,6 +29,8 @@ PENALTY = 1.0
 CONSTANT = ""
 #: Pairs of terms that are formed at once, and sums that wait to be added to those of the same ticker.
 BATCH_PAIRS = 1 << 20
+#: Texts of one ticker that a task scores.
+TASK_TEXTS = 200_000
 PRODUCTS_SCHEMA = "ticker string, a string, b string, total double"
 WEIGHTS_SCHEMA = "term string, " + ", ".join(f"{t} double" for t in TARGETS) + ", ticker string"
 
@@ -158,29 +160,43 @@ def fit_text_models(train: DataFrame, penalty: float = PENALTY) -> DataFrame:
     return _products(train).groupBy("ticker").applyInPandas(fit, WEIGHTS_SCHEMA)
 
 
+def _scored(texts: pa.Table, weights: pa.Table) -> pa.Table:
+    """The texts of one ticker with their scores; each text's weights are added in the order of its terms."""
+    joined = texts["_terms"].combine_chunks()
+    text, terms = _term_codes(joined.fill_null(""))
+    place = pc.index_in(terms, value_set=weights["term"].combine_chunks())
+    known = place.is_valid().to_numpy(zero_copy_only=False)
+    text, place = text[known], place.drop_null().to_numpy()
+    unscored = joined.is_null().to_numpy(zero_copy_only=False) | (weights.num_rows == 0)
+    texts = texts.drop_columns(["_terms", "_part"])
+    for target in TARGETS:
+        total = np.bincount(text, weights[target].to_numpy()[place], len(joined)).astype(float)
+        texts = texts.append_column(f"pred_{target}", pa.array(total, pa.float64(), mask=unscored))
+    return texts
+
+
 def predict_scores(weights: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``pred_*`` for each score to rows with ``ticker`` and ``text``; null where the ticker has no model.
 
-    Each distinct text is scored once, its weights added in order of their
-    terms, so equal texts get equal scores whatever else is scored.
+    Equal texts get equal scores whatever else is scored.  The texts of a ticker
+    meet its weights in one task, or in several if they are many.
     """
-    distinct = texts.select("ticker", "text").where(F.col("text").isNotNull()).distinct()
-    terms = distinct.withColumn("term", F.explode(title_terms(F.col("text"))))
-    found = terms.join(weights.select("ticker", "term", F.struct("term", *TARGETS).alias("weight")), ["ticker", "term"])
-    gathered = found.groupBy("ticker", "text").agg(F.sort_array(F.collect_list("weight")).alias("weights"))
-
-    def added_up(target: str) -> Column:
-        return F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight[target])
-
-    known = F.col("weights")[0]["term"] == CONSTANT
-    scored = gathered.where(known).select("ticker", "text", *[added_up(t).alias(f"pred_{t}") for t in TARGETS])
-    return texts.join(scored, ["ticker", "text"], "left")
-
-
-def held_out_errors(rows: DataFrame, is_held_out: Column) -> DataFrame:
-    """Per ticker and target: rows learnt from and held out, and the errors of ``pred_*`` and of the mean learnt value over the latter."""
+    spark = texts.sparkSession
+    many = texts.groupBy("ticker").count().where(F.col("count") > TASK_TEXTS).select("ticker", F.ceil(F.col("count") / TASK_TEXTS).cast("int"))
+    parts = F.broadcast(spark.createDataFrame(many.collect(), "ticker string, _parts int"))
+    split = texts.join(parts, "ticker", "left").select(
+        *texts.columns, F.array_join(title_terms(F.col("text")), " ").alias("_terms"),
+        F.pmod(F.xxhash64(*texts.columns), F.coalesce("_parts", F.lit(1))).cast("int").alias("_part"))
+    copies = weights.join(parts, "ticker", "left").select(
+        "ticker", "term", *TARGETS, F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)).alias("_part"))
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema] + [f"pred_{t} double" for t in TARGETS])
+    return split.groupBy("ticker", "_part").cogroup(copies.groupBy("ticker", "_part")).applyInArrow(_scored, schema)
+
+
+def held_out_errors(weights: DataFrame, rows: DataFrame, is_held_out: Column) -> DataFrame:
+    """Per ticker and target: rows learnt from and held out, and the errors of the model and of the mean learnt value over the latter."""
     means = rows.where(~is_held_out).groupBy("ticker").agg(F.count("*").alias("n_train"), *[F.avg(t).alias(f"mean_{t}") for t in TARGETS])
-    tested = rows.where(is_held_out).join(means, "ticker", "left")
+    tested = predict_scores(weights, rows.where(is_held_out)).join(means, "ticker", "left")
 
     def errors(guess: str, target: str) -> list[Column]:
         error = F.col(f"{guess}_{target}") - F.col(target)

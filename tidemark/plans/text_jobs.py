@@ -73,7 +73,7 @@ def text_sentiment_model(spark: SparkSession, articles: DataFrame, headlines: Da
     models_path = models_path or f"{out}/models"
     save_version(fit_text_models(corpus.where("split = 'train'")), models_path, partition_by=("ticker",))
     models = newest_version(spark, models_path)
-    errors = held_out_errors(predict_scores(models, corpus), F.col("split") == "validation")
+    errors = held_out_errors(models, corpus, F.col("split") == "validation")
     errors.select("ticker", "target", "n_train", "n_val", F.col("model_mse").alias("val_mse"), F.col("model_mae").alias("val_mae")) \
         .write.mode("overwrite").parquet(f"{out}/validation")
     prefixed = headlines.select("headline_id", F.lit(headline_ticker).alias("ticker"), model_text(F.lit(headline_ticker), F.col("text")).alias("text"))
@@ -115,8 +115,7 @@ def text_model_vs_mean(titles: DataFrame, held_out_days: tuple[int, ...] = (10,
     complete = titles.na.drop(subset=["title", *TARGETS])  # drops NaN too
     corpus = complete.select("ticker", "date", model_text(F.col("ticker"), F.col("title")).alias("text"), *TARGETS)
     held_out = F.dayofmonth("date").isin(*held_out_days)
-    scored = predict_scores(fit_text_models(corpus.where(~held_out)), corpus)
-    errors = held_out_errors(scored, held_out).where("n_train > 0 AND n_val > 0")
+    errors = held_out_errors(fit_text_models(corpus.where(~held_out)), corpus, held_out).where("n_train > 0 AND n_val > 0")
     return errors.withColumn("beats_mean", F.col("model_mse") < F.col("mean_mse"))
 
 
