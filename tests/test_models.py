@@ -148,3 +148,30 @@ def test_folds_cut_each_class_into_blocks_without_moving_rows(spark):
     for label, n in ((0.0, 22), (1.0, 11)):
         found = [r.fold for r in folds.where(F.col("label") == label).orderBy("date", "ticker").collect()]
         assert found == [i * 5 // n for i in range(n)]
+
+
+def test_features_are_scaled_by_complete_training_rows(spark):
+    from tidemark.models.pooled import prepare_time_split
+
+    # Made-up rows: a value missing in training, one missing in the test rows, and a feature that never changes.
+    rows = [(dt.date(2020, 1, 1) + dt.timedelta(days=i), "AAA", None if i in (3, 8) else float(i * i), 5.0, float(i % 2)) for i in range(10)]
+    prep = prepare_time_split(spark.createDataFrame(rows, "date date, ticker string, a double, b double, label double"), ["a", "b"], "label")
+    train = np.array([i * i for i in range(8) if i != 3], dtype=float)
+    assert prep.stats["a"] == pytest.approx((train.mean(), train.std())) and prep.stats["b"] == (5.0, 1.0)
+    found = {r.date.day - 1: (r.split, r.features.toArray()) for r in prep.rows.collect()}
+    assert set(found) == set(range(10)) - {3}
+    for i, (split, features) in found.items():
+        assert split == ("train" if i < 8 else "test")
+        assert np.allclose(features, [0.0 if i == 8 else (i * i - train.mean()) / train.std(), 0.0])
+    # A loop over an array, not one expression for each feature, which would make code too long to be compiled.
+    assert "lambdafunction" in prep.rows._jdf.queryExecution().analyzed().toString()
+    prep.release()
+
+
+def test_horizons_of_few_rows_are_evaluated_at_the_same_time(spark):
+    import threading
+
+    from tidemark.plans.model_jobs import _of_all_horizons
+
+    both = threading.Barrier(2, timeout=20)
+    assert _of_all_horizons(spark.range(3), lambda horizon: [(horizon, both.wait() >= 0)]) == [("5d", True), ("1m", True)]
