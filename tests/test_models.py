@@ -175,3 +175,14 @@ def test_horizons_of_few_rows_are_evaluated_at_the_same_time(spark):
 
     both = threading.Barrier(2, timeout=20)
     assert _of_all_horizons(spark.range(3), lambda horizon: [(horizon, both.wait() >= 0)]) == [("5d", True), ("1m", True)]
+
+
+def test_forests_are_the_same_if_places_of_rows_are_kept(spark):
+    from tidemark.models.pooled import random_forest_regressor
+
+    x, y = _planted(300, seed=7)
+    df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "f array<double>, label double").select(
+        array_to_vector("f").alias("features"), "label")
+    kept, found_again = random_forest_regressor(5, 6, 300), random_forest_regressor(5, 6, 10**9)
+    assert kept.getCacheNodeIds() and not found_again.getCacheNodeIds()
+    assert kept.fit(df).toDebugString.split("\n")[1:] == found_again.fit(df).toDebugString.split("\n")[1:]
