@@ -39,25 +39,23 @@ REFRESH_LAGS = (1, 2, 3, 5, 10)
 def technical_indicators(bars: DataFrame) -> DataFrame:
     """The thirteen standard indicators with partial warm-up.
 
-    One window pass (SMA, RSI, bands share one exchange and sort), joined with
-    the exponential averages of the closes.
+    The exponential averages of the closes, then one window pass (SMA, RSI and
+    bands share one exchange and sort).
     """
-    windowed = bars.select("*", *sma_columns(), rsi_column().alias("rsi"), *bollinger_columns())
-    out = exponential_averages(windowed)
+    out = exponential_averages(bars).select("*", *sma_columns(), rsi_column().alias("rsi"), *bollinger_columns())
     return out.select(*KEYS, *BAR_FIELDS, *STANDARD_INDICATORS)
 
 
 def extended_indicators(bars: DataFrame, lags=REFRESH_LAGS) -> DataFrame:
     """The refresh indicator set with strict warm-up, then close, volume and return lags."""
     w = by_key()
-    windowed = bars.select(
+    windowed = exponential_averages(bars, macd=(12, 26, 9)).select(
         "*", *sma_columns((5, 10, 20), strict=True), rsi_column().alias("rsi"),
         *bollinger_columns(strict=True), price_volatility_column().alias("volatility"), *volume_columns(),
         *momentum_columns(with_daily=False), daily_return_column().alias("daily_return"))
     windowed = windowed.withColumn("bb_width", bollinger_width_column())
-    lagged = windowed.select("*", *[F.lag(c, k).over(w).alias(f"{n}_lag_{k}") for k in lags
-                                    for c, n in (("close", "close"), ("volume", "volume"), ("daily_return", "return"))])
-    out = exponential_averages(lagged, macd=(12, 26, 9))
+    out = windowed.select("*", *[F.lag(c, k).over(w).alias(f"{n}_lag_{k}") for k in lags
+                                 for c, n in (("close", "close"), ("volume", "volume"), ("daily_return", "return"))])
     lag_cols = [f"{n}_lag_{k}" for k in lags for n in ("close", "volume", "return")]
     return out.select(*KEYS, *BAR_FIELDS, *REFRESH_INDICATORS, *lag_cols)
 
@@ -73,8 +71,9 @@ def research_indicators(bars: DataFrame) -> DataFrame:
     deviation and width, notebook RSI, MACD), keeping only rows complete in every column."""
     from tidemark.operators.windows import trailing
     from tidemark.operators.windows import full_frame
-    base = bars.select("*", daily_return_column().alias("ret_1d"), log_return_column().alias("log_ret_1d"),
-                       *ma_ratio_columns(), rsi_column(variant="notebook").alias("rsi_14"))
+    base = exponential_averages(bars, spans=(), macd=(12, 26, 9)).select(
+        "*", daily_return_column().alias("ret_1d"), log_return_column().alias("log_ret_1d"),
+        *ma_ratio_columns(), rsi_column(variant="notebook").alias("rsi_14"))
     frame = trailing(20)
     base = base.select("*", *[c.alias(c_name) for c, c_name in zip(
         [full_frame(F.avg("close").over(frame), "close", 20, frame),
@@ -83,8 +82,7 @@ def research_indicators(bars: DataFrame) -> DataFrame:
     base = base.select("*", (F.col("bb_mid_20") + 2 * F.col("bb_std_20")).alias("bb_upper_20"),
                        (F.col("bb_mid_20") - 2 * F.col("bb_std_20")).alias("bb_lower_20"))
     base = base.withColumn("bb_width_20", bollinger_width_column("bb_upper_20", "bb_lower_20", "bb_mid_20"))
-    with_atr = atr(base).drop("true_range")
-    out = exponential_averages(with_atr, spans=(), macd=(12, 26, 9))
+    out = atr(base).drop("true_range")
     cols = [*KEYS, *BAR_FIELDS, *RESEARCH_COLUMNS]
     return out.select(*cols).na.drop()
 
