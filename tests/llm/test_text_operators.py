@@ -213,3 +213,10 @@ def test_classifiers_take_empty_tables_and_odd_texts(spark):
     assert {r[0]["lang"] for r in rows.select(unlearnt).collect()} == {"und"}
     learnt = language.fit_language(rows).predict(F.col("text"))
     assert [r[0]["lang"] for r in rows.select(learnt).collect()][:4] == ["und", "und", "und", "en"]
+
+
+def test_walks_do_not_depend_on_how_many_are_followed_at_once(monkeypatch):
+    points = np.random.default_rng(7).integers(97, 123, 1000).astype(np.uint32)
+    together = decontaminate.walk_keys(points, 26, 15, 1)
+    monkeypatch.setattr(decontaminate, "WALKS_AT_ONCE", 64)
+    assert (decontaminate.walk_keys(points, 26, 15, 1) == together).all()

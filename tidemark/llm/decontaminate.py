@@ -50,8 +50,10 @@ SPREAD = 1 / 16
 #: Characters of the pieces by which windows are compared before whole items are; one piece fits a machine word.
 PIECE = 64
 #: Characters of text that are searched at once, and pairs of equal keys that are counted at once.
-BATCH_CHARS = 1 << 17
+BATCH_CHARS = 1 << 18
 BATCH_PAIRS = 1 << 21
+#: Walks that are followed at once.
+WALKS_AT_ONCE = 1 << 15
 #: Characters of benchmark text that go to the executors at once.
 BLOCK_CHARS = 4_000_000
 
@@ -96,21 +98,30 @@ def walk_keys(points: np.ndarray, steps: int, samples: int, repeat: int) -> np.n
     """The key of the walk from each character on.
 
     What a walk reads after a step depends only on the step and the place, so all walks are
-    followed together, from their last step to their first.
+    followed together, from their last step to their first; as many at once as the processor keeps at hand.
     """
+    keys = np.empty(len(points), np.uint32)
+    for start in range(0, len(points), WALKS_AT_ONCE):
+        end = start + WALKS_AT_ONCE
+        keys[start:end] = _walk_keys(points[start:end + steps], steps, samples, repeat)[:WALKS_AT_ONCE]
+    return keys
+
+
+def _walk_keys(points: np.ndarray, steps: int, samples: int, repeat: int) -> np.ndarray:
     rnd = random.Random(f"{repeat} {steps}")
-    moves = _mixed(points, rnd.getrandbits(32))
+    moves = _mixed(points, rnd.getrandbits(32)).view(np.int32)
     sampled = {rnd.randrange(steps * i // samples, steps * (i + 1) // samples) for i in range(samples)}
     codes = points * np.uint32(0x9E3779B1) + np.uint32(1)
     keys = np.zeros(len(points) + 1, np.uint32)
     here, ahead = keys[:-1], keys[1:]
-    move, other = np.empty_like(codes), np.empty_like(codes)
+    move, other = np.empty_like(moves), np.empty_like(codes)
+    moving = move.view(np.uint32)
     for step in reversed(range(steps)):
-        np.right_shift(moves, np.uint32(step), out=move)
-        move &= np.uint32(1)
-        np.negative(move, out=move)
+        # The step's bit, spread over the whole number.
+        np.left_shift(moves, np.int32(31 - step), out=move)
+        np.right_shift(move, np.int32(31), out=move)
         np.bitwise_xor(here, ahead, out=other)
-        other &= move
+        other &= moving
         here ^= other
         if step in sampled:
             here *= np.uint32(0x85EBCA6B)
@@ -179,7 +190,10 @@ class _Pieces:
         order = np.argsort(-length)  # the windows still being read are always the first ones
         window, piece, length = window[order], piece[order], length[order]
         at, rows, top = starts[window] + self.offset[piece], piece * 64, (self.size[piece] - 1).astype(np.uint64)
-        numbers, places = _small(points), self.places.ravel()
+        # Windows may reach beyond the text: its first and last character then stand for what is missing.
+        before, after = max(-at.min(initial=0), 0), max((at + length).max(initial=0) - len(points), 0)
+        numbers, places = np.pad(_small(points), (before, after), mode="edge"), self.places.ravel()
+        at += before
         one = np.uint64(1)
         up, down = np.full(len(piece), ~np.uint64(0)), np.zeros(len(piece), np.uint64)
         score = self.size[piece].copy()
@@ -187,7 +201,7 @@ class _Pieces:
         reading = np.searchsorted(-length, -np.arange(length.max(initial=0)), side="left")
         for step, n in enumerate(reading.tolist()):
             u, d = up[:n], down[:n]
-            same = places[rows[:n] + numbers[np.clip(at[:n] + step, 0, len(numbers) - 1)]]
+            same = places[rows[:n] + numbers[step:][at[:n]]]
             diagonal = ((same & u) + u ^ u) | same
             rise, fall = d | ~(diagonal | u), u & diagonal
             score[:n] += (rise >> top[:n] & one).view(np.int64) - (fall >> top[:n] & one).view(np.int64)
