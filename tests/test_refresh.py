@@ -11,7 +11,7 @@ import pytest
 from tests.frames import differences
 from tidemark.operators import refresh
 from tidemark.plans import ingest_jobs
-from tidemark.plans.refresh_jobs import refresh_append, refresh_recompute
+from tidemark.plans.refresh_jobs import refresh_append, refresh_recompute, stage_stored_table
 from tidemark.sources.prices import read_bar_table, write_bar_table
 
 
@@ -84,3 +84,13 @@ def test_refreshes_write_changed_tickers_only(spark, monkeypatch):
         assert result.bars.count() == len(want)
         assert {name.partition("=")[2] for name in os.listdir(result.bars_path) if name.startswith("ticker=")} == written
         path, again = result.folders_path, True
+
+
+def test_a_refresh_makes_no_folder_per_ticker_for_what_is_read_whole(spark):
+    """Made-up bars of two tickers that look like numbers; their derived rows keep the tickers as text."""
+    out = tempfile.mkdtemp(prefix="refresh-")
+    stage_stored_table(bars(spark, [("007", 1, 1.0), ("008", 1, 2.0)]), "2024-03-01 00:00:00", f"{out}/stored")
+    result = refresh.refresh_bar_table(spark, f"{out}/stored", bars(spark, [("007", 2, 3.0)]), f"{out}/bars",
+                                       rebuild=lambda new: new.select("ticker", "date", "close"))
+    assert not [name for path in (f"{out}/stored", result.features_path) for name in os.listdir(path) if name.startswith("ticker=")]
+    assert {(r["ticker"], r["close"]) for r in spark.read.parquet(result.features_path).collect()} == {("007", 1.0), ("007", 3.0)}

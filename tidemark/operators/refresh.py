@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -99,10 +100,13 @@ def new_version_path(base: str) -> str:
     return f"{base.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def read_current_bars(spark: SparkSession, folders_path: str) -> DataFrame:
-    """The bars of a version, each ticker from the folder that the table at ``folders_path`` names for it."""
-    held = spark.read.parquet(folders_path)
-    parts = [only_tickers(read_bar_table(spark, folder), held.where(F.col("folder") == folder))
+def read_current_bars(spark: SparkSession, folders_path: str, opened: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The bars of a version, each ticker from the folder that the table at ``folders_path`` names for it.
+
+    ``opened`` has tables that were read before by their folder, so that their files are not listed again.
+    """
+    held, opened = spark.read.parquet(folders_path), opened or {}
+    parts = [only_tickers(opened[folder] if folder in opened else read_bar_table(spark, folder), held.where(F.col("folder") == folder))
              for folder in folder_names(held)]
     return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], BAR_SCHEMA)).select(*BAR_COLUMNS)
 
@@ -134,7 +138,8 @@ def refresh_bar_table(spark: SparkSession, stored_path: str, new_raw: DataFrame,
     ``stored_path`` is a bar table or, with ``refreshed_before``, the
     ``folders_path`` of an earlier refresh.  ``rebuild`` maps the merged bars of
     the changed tickers to their derived table (indicators, features); it is
-    written beside the new bars.  The stored version is only read.
+    written beside the new bars, as one table without a folder for each ticker.
+    The stored version is only read.
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}, not {policy!r}")
@@ -157,8 +162,9 @@ def refresh_bar_table(spark: SparkSession, stored_path: str, new_raw: DataFrame,
     write_bar_table(with_bars(only_tickers(stored, written), fresh), bars_path)
     (held.join(written, "ticker", "left_anti").select("ticker", "folder")
      .union(written.select("ticker", F.lit(bars_path))).write.parquet(folders_path))
+    bars = read_bar_table(spark, bars_path)
     if rebuild is not None:
-        new = only_tickers(read_bar_table(spark, bars_path), changed)
-        rebuild(new).write.mode("overwrite").partitionBy("ticker").parquet(features_path)
+        rebuild(only_tickers(bars, changed)).write.parquet(features_path)
     return Refreshed(bars_path=bars_path, folders_path=folders_path, features_path=features_path,
-                     changed_path=changed_path, bars=read_current_bars(spark, folders_path))
+                     changed_path=changed_path,
+                     bars=read_current_bars(spark, folders_path, {bars_path: bars} | ({} if refreshed_before else {stored_path: stored})))

@@ -22,7 +22,7 @@ from tidemark.plans.ingest_jobs import clean_bars_cte, clean_sentiment
 from tidemark.plans.modeling import build_modeling_table, daily_sentiment_rows
 from tidemark.plans.sqltext import with_ctes
 from tidemark.session import work_path
-from tidemark.sources.prices import BAR_COLUMNS, clean_price_bars, write_bar_table
+from tidemark.sources.prices import BAR_COLUMNS, clean_price_bars
 from tidemark.sources.tables import read_table
 
 # Load time that separates the stored table from the new batch in the stored-table jobs.
@@ -30,8 +30,11 @@ REFRESH_CUTOFF = "2024-10-01 00:00:00"
 
 
 def stage_stored_table(raw: DataFrame, cutoff: str | dt.datetime, path: str) -> str:
-    """Write the clean load of the rows loaded up to ``cutoff`` as the stored bar table."""
-    write_bar_table(clean_price_bars(loaded_until(raw, cutoff)).clean, path)
+    """Write the clean load of the rows loaded up to ``cutoff`` as the stored bar table.
+
+    A refresh reads all of it, so it has no folder for each ticker.
+    """
+    clean_price_bars(loaded_until(raw, cutoff)).clean.select(*BAR_COLUMNS).write.mode("overwrite").parquet(path)
     return path
 
 
