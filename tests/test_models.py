@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.models.boosting import Booster, fit_booster
 from tidemark.models.per_ticker import score_rows, stack_horizons, top_features, train_per_ticker
 from tidemark.models.pooled import logistic
-from tidemark.models.sequences import fit_ridge, windows
+from tidemark.models.sequences import fit_ridge, fit_ridges, windows
 
 
 def _planted(n, seed=0):
@@ -186,3 +186,11 @@ def test_forests_are_the_same_if_places_of_rows_are_kept(spark):
     kept, found_again = random_forest_regressor(5, 6, 300), random_forest_regressor(5, 6, 10**9)
     assert kept.getCacheNodeIds() and not found_again.getCacheNodeIds()
     assert kept.fit(df).toDebugString.split("\n")[1:] == found_again.fit(df).toDebugString.split("\n")[1:]
+
+
+def test_ridges_of_all_strengths_equal_single_ones():
+    rng = np.random.default_rng(2)
+    x, y = rng.normal(size=(50, 4)), rng.normal(size=(50, 2))
+    for alpha, (coef, intercept) in zip((0.1, 10.0), fit_ridges(x, y, (0.1, 10.0))):
+        want = fit_ridge(x, y, alpha)
+        assert np.array_equal(coef, want[0]) and np.array_equal(intercept, want[1])

@@ -38,13 +38,18 @@ def windows(x: np.ndarray, y: np.ndarray, length: int) -> tuple[np.ndarray, np.n
     return flat, y[length - 1:length - 1 + n]
 
 
-def fit_ridge(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
-    """Ridge coefficients and intercepts for centred inputs (intercept not penalised)."""
+def fit_ridges(x: np.ndarray, y: np.ndarray, alphas: Sequence[float]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ridge coefficients and intercepts for each strength, from one sum of products (intercept not penalised)."""
     xm, ym = x.mean(axis=0), y.mean(axis=0)
     xc, yc = x - xm, y - ym
-    gram = xc.T @ xc + alpha * np.eye(x.shape[1])
-    coef = np.linalg.solve(gram, xc.T @ yc)
-    return coef, ym - xm @ coef
+    gram, products = xc.T @ xc, xc.T @ yc
+    for alpha in alphas:
+        coef = np.linalg.solve(gram + alpha * np.eye(x.shape[1]), products)
+        yield coef, ym - xm @ coef
+
+
+def fit_ridge(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+    return next(fit_ridges(x, y, [alpha]))
 
 
 def _fit_ticker(features: Sequence[str], targets: Sequence[str], names: Sequence[str], length: int, r: float,
@@ -68,8 +73,7 @@ def _fit_ticker(features: Sequence[str], targets: Sequence[str], names: Sequence
             std[std == 0] = 1.0
             z = (xw - mean) / std
             best = None
-            for alpha in ALPHAS:
-                coef, icpt = fit_ridge(z[:train_cut], yw[:train_cut], alpha)
+            for alpha, (coef, icpt) in zip(ALPHAS, fit_ridges(z[:train_cut], yw[:train_cut], ALPHAS)):
                 val_loss = float(((z[train_cut:val_cut] @ coef + icpt - yw[train_cut:val_cut]) ** 2).mean(axis=0).sum())
                 if best is None or val_loss < best[0]:
                     best = (val_loss, alpha, coef, icpt)
