@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.models.boosting import Booster, fit_booster
 from tidemark.models.per_ticker import score_rows, stack_horizons, top_features, train_per_ticker
-from tidemark.models.pooled import logistic
+from tidemark.models.pooled import ComponentLogistic, feature_weights, logistic
 from tidemark.models.sequences import fit_ridge, fit_ridges, windows
 
 
@@ -188,6 +188,21 @@ def test_forests_are_the_same_if_places_of_rows_are_kept(spark):
     assert kept.fit(df).toDebugString.split("\n")[1:] == found_again.fit(df).toDebugString.split("\n")[1:]
 
 
+def test_components_give_the_same_model_in_few_passes(spark):
+    """Made-up features of which several move together, one is a copy and one never changes."""
+    x, y = _planted(400, seed=7)
+    x = np.hstack([x, x[:, :1] + 0.01 * x[:, 1:2], x[:, 1:2], np.zeros((400, 1))])
+    x = (x - x.mean(axis=0)) / np.where(x.std(axis=0) > 0, x.std(axis=0), 1.0)
+    df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "f array<double>, label double").select(
+        array_to_vector("f").alias("features"), "label").persist()
+    model = ComponentLogistic(x.shape[1], 0.5, 400).fit(df)
+    want = _newton_logistic(x, y, 0.5)
+    weights, intercept = feature_weights(model)
+    assert np.allclose(weights, want[:-1], atol=0.01) and abs(intercept - want[-1]) < 0.01
+    assert model.stages[-1].summary.totalIterations < logistic(0.5, 400).fit(df).summary.totalIterations
+    assert model.transform(df).where("prediction = label").count() > 200
+
+
 def test_ridges_of_all_strengths_equal_single_ones():
     rng = np.random.default_rng(2)
     x, y = rng.normal(size=(50, 4)), rng.normal(size=(50, 2))
